@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.functions.cleaning import nan_to_null, text_or_null
-from cartograph.schemas import CATEGORY_ID_TYPE, EVENT_COLUMNS, ITEM_COLUMNS
+from cartograph.schemas import CATEGORY_ID_TYPE, ENRICHED_COLUMNS, EVENT_COLUMNS, ITEM_COLUMNS
 
 PURCHASE = "purchase"
 
