@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cartograph.functions.cleaning import money_sum
 from cartograph.operators import warehouse as W
-from cartograph.schemas import EVENT_COLUMNS, ITEM_COLUMNS
+from cartograph.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_COLUMNS
 from cartograph.session import run_folder
 from cartograph.sources import landing as L
 from cartograph.sources.tables import catalog_rows, landing_lines, shop_events
@@ -163,6 +163,17 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+# Stored distinct-event table: the six event columns, the load that added a row, and its date.
+EVENT_TABLE_SCHEMA = T.StructType(
+    [f for f in EVENT_SCHEMA.fields] + [T.StructField("load_id", T.StringType()),
+                                        T.StructField("event_date", T.DateType())])
+
+
+def read_event_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored distinct-event table (readable while empty)."""
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
+
+
 def _with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.to_date("event_time"))
 
@@ -181,8 +192,10 @@ def merge_new_events(spark: SparkSession, rows: DataFrame, table: str, load_id:
     broadcast to pick the few stored rows it could repeat; beyond that both
     sides are shuffled on the event columns.
     """
+    if not _exists(spark, table):
+        spark.createDataFrame([], EVENT_TABLE_SCHEMA).write.mode("append").partitionBy("event_date").parquet(table)
     batch = _with_date(rows.select(*EVENT_COLUMNS).distinct())
-    stored = spark.read.parquet(table)
+    stored = read_event_table(spark, table)
     stored_days = stored.join(batch.select("event_date").distinct(), "event_date", "left_semi")
     n_batch = batch.count()
     if n_batch == 0:
@@ -193,7 +206,7 @@ def merge_new_events(spark: SparkSession, rows: DataFrame, table: str, load_id:
     new = batch.join(seen, _null_safe_match(batch, seen, EVENT_COLUMNS), "left_anti")
     new = new.withColumn("load_id", F.lit(load_id))
     new.write.mode("append").partitionBy("event_date").parquet(table)
-    return spark.read.parquet(table).where(F.col("load_id") == load_id).count()
+    return read_event_table(spark, table).where(F.col("load_id") == load_id).count()
 
 
 def load_landed_events(spark: SparkSession, tables_dir: str, wh: str, files_per_batch: int = 16) -> list[str]:
