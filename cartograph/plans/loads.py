@@ -163,6 +163,16 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def clustered_by_time(df: DataFrame, period: str) -> DataFrame:
+    """Range-partition rows on (period, event_time) before a write partitioned by ``period``.
+
+    Each task then holds one or two periods, so a write produces about one
+    file per task instead of one per task and period, while a large period
+    is still split over many tasks.
+    """
+    return df.repartitionByRange(period, "event_time")
+
+
 # Stored distinct-event table: the six event columns, the load that added a row, and its date.
 EVENT_TABLE_SCHEMA = T.StructType(
     [f for f in EVENT_SCHEMA.fields] + [T.StructField("load_id", T.StringType()),
@@ -180,8 +190,8 @@ def _with_date(df: DataFrame) -> DataFrame:
 
 def init_event_table(spark: SparkSession, tables_dir: str, table: str) -> None:
     """Create the distinct-event table from the stored log, partitioned by event date."""
-    (_with_date(W.dedup_events(shop_events(spark, tables_dir))).withColumn("load_id", F.lit("initial"))
-     .write.partitionBy("event_date").parquet(table))
+    rows = _with_date(W.dedup_events(shop_events(spark, tables_dir))).withColumn("load_id", F.lit("initial"))
+    clustered_by_time(rows, "event_date").write.partitionBy("event_date").parquet(table)
 
 
 def merge_new_events(spark: SparkSession, rows: DataFrame, table: str, load_id: str) -> int:
@@ -347,7 +357,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     events = W.dedup_events(raw_ev.observe(ev_before, F.count(F.lit(1)).alias("n"))).observe(
         ev_after, F.count(F.lit(1)).alias("n"))
     enriched = W.enrich_events(events, items).withColumn("month", F.trunc(F.to_date("event_time"), "month"))
-    enriched.write.mode("overwrite").partitionBy("month").parquet(f"{wh}/events")
+    clustered_by_time(enriched, "month").write.mode("overwrite").partitionBy("month").parquet(f"{wh}/events")
 
     audit = spark.createDataFrame(
         [("events", int(ev_before.get["n"]), int(ev_after.get["n"])),
