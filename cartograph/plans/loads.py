@@ -335,36 +335,28 @@ def merge_catalog_updates(spark: SparkSession, tables_dir: str, warehouse_dir: s
 def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load events and catalogue, remove repeat events, consolidate the catalogue, store both.
 
-    Inputs are bound by position to the fixed schemas.  Row counts before and
-    after each cleaning step are collected with ``observe`` during the writes
-    (no extra pass) and stored as the audit table.  The enriched events are
-    partitioned by month, so reports over a period prune files.  Rebuilding
-    replaces the tables: the outputs never feed their own plan.
+    Inputs are bound by position to the fixed schemas.  The enriched events
+    are partitioned by month, so reports over a period prune files.  Row
+    counts before and after each cleaning step come from column-less scans of
+    the inputs and of the stored outputs, and are stored as the audit table.
+    Rebuilding replaces the tables: the outputs never feed their own plan.
     """
     wh = _wh(spark, warehouse_dir, "build_warehouse")
-    from pyspark.sql import Observation
-
     raw_ev = by_position(shop_events(spark, tables_dir), EVENT_COLUMNS)
     raw_it = by_position(catalog_rows(spark, tables_dir), ITEM_COLUMNS)
-    ev_before, ev_after = Observation("events_before"), Observation("events_after")
-    it_before, it_after = Observation("items_before"), Observation("items_after")
 
-    cat = W.consolidate_items(raw_it.observe(it_before, F.count(F.lit(1)).alias("n"))).observe(
-        it_after, F.count(F.lit(1)).alias("n"))
-    cat.write.mode("overwrite").parquet(f"{wh}/items")
+    W.consolidate_items(raw_it).write.mode("overwrite").parquet(f"{wh}/items")
     items = spark.read.parquet(f"{wh}/items")
-
-    events = W.dedup_events(raw_ev.observe(ev_before, F.count(F.lit(1)).alias("n"))).observe(
-        ev_after, F.count(F.lit(1)).alias("n"))
-    enriched = W.enrich_events(events, items).withColumn("month", F.trunc(F.to_date("event_time"), "month"))
+    enriched = W.enrich_events(W.dedup_events(raw_ev), items).withColumn(
+        "month", F.trunc(F.to_date("event_time"), "month"))
     clustered_by_time(enriched, "month").write.mode("overwrite").partitionBy("month").parquet(f"{wh}/events")
+    events = spark.read.parquet(f"{wh}/events")
 
     audit = spark.createDataFrame(
-        [("events", int(ev_before.get["n"]), int(ev_after.get["n"])),
-         ("items", int(it_before.get["n"]), int(it_after.get["n"]))],
+        [("events", raw_ev.count(), events.count()), ("items", raw_it.count(), items.count())],
         "table_name string, rows_before bigint, rows_after bigint")
     audit.write.mode("overwrite").parquet(f"{wh}/audit")
-    return spark.read.parquet(f"{wh}/events").select(*W.ENRICHED_COLUMNS)
+    return events.select(*W.ENRICHED_COLUMNS)
 
 
 def by_position(df: DataFrame, names: list[str]) -> DataFrame:
