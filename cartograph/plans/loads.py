@@ -58,7 +58,7 @@ def stage_lines(judged: DataFrame, path: str) -> DataFrame:
     Dynamic partition overwrite replaces only the files' own partitions, so
     staging the same files again is idempotent.
     """
-    judged.write.mode("overwrite").partitionBy("kind", "file_name").parquet(path)
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "file_name").parquet(path)
     parts = ["kind", "file_name"]
     schema = T.StructType([f for f in judged.schema.fields if f.name not in parts]
                           + [judged.schema[p] for p in parts])
@@ -84,7 +84,7 @@ def record_loaded(files: DataFrame, manifest: str, load_id: str) -> None:
 def quarantine(staged: DataFrame, path: str) -> None:
     """Write bad lines (folder, file_name, line_no, line, arrived_at) to the quarantine table."""
     (staged.where(F.col("kind") == L.BAD).select("folder", "file_name", "line_no", "line", "arrived_at")
-     .write.mode("overwrite").partitionBy("file_name").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
 
 
 def _stage_pending(spark, landing, folder, wh, judge):
@@ -111,7 +111,7 @@ def ingest_event_files(spark: SparkSession, tables_dir: str, warehouse_dir: str
         spark, landing_lines(spark, tables_dir), L.EVENT_FOLDER, wh, L.judge_event_lines)
     table = f"{wh}/landed_events"
     (L.good_events(staged).withColumn("source_file", F.col("file_name"))
-     .write.mode("overwrite").partitionBy("source_file").parquet(table))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table))
     record_loaded(files, manifest, load_id)
     return spark.read.parquet(table).select("file_name", "line_no", *EVENT_COLUMNS)
 
@@ -123,7 +123,7 @@ def ingest_item_files(spark: SparkSession, tables_dir: str, warehouse_dir: str |
         spark, landing_lines(spark, tables_dir), L.ITEM_FOLDER, wh, L.judge_item_lines)
     table = f"{wh}/landed_items"
     (L.good_items(staged).withColumn("source_file", F.col("file_name"))
-     .write.mode("overwrite").partitionBy("source_file").parquet(table))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table))
     record_loaded(files, manifest, load_id)
     return spark.read.parquet(table).select("file_name", "line_no", *ITEM_COLUMNS)
 
@@ -151,7 +151,7 @@ def append_event_batch(spark: SparkSession, tables_dir: str, log_dir: str | None
     staged, files, load_id, manifest = _stage_pending(
         spark, landing_lines(spark, tables_dir), L.EVENT_FOLDER, wh, L.judge_event_lines)
     (L.good_events(staged).select(*EVENT_COLUMNS, F.col("file_name").alias("source_file"))
-     .write.mode("overwrite").partitionBy("source_file").parquet(log))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(log))
     record_loaded(files, manifest, load_id)
     return spark.read.parquet(log).select(*EVENT_COLUMNS, "source_file")
 
@@ -285,7 +285,7 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, warehouse_dir: str
                    .select(F.col("event_date").alias("day")).distinct())
         affected = W.purchases(stored).join(touched, stored["event_date"].eqNullSafe(touched["day"]), "left_semi")
         (daily_sales(affected).withColumn("day", F.col("purchase_date"))
-         .write.mode("overwrite").partitionBy("day").parquet(daily))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily))
     return spark.read.parquet(daily).select("purchase_date", "purchases", "revenue", "buyers")
 
 
@@ -349,7 +349,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     items = spark.read.parquet(f"{wh}/items")
     enriched = W.enrich_events(W.dedup_events(raw_ev), items).withColumn(
         "month", F.trunc(F.to_date("event_time"), "month"))
-    clustered_by_time(enriched, "month").write.mode("overwrite").partitionBy("month").parquet(f"{wh}/events")
+    clustered_by_time(enriched, "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{wh}/events")
     events = spark.read.parquet(f"{wh}/events")
 
     audit = spark.createDataFrame(
