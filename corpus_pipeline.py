@@ -8,9 +8,10 @@ stage at most.  All stages but the last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartograph.llm import line_quality, source_mix, token_records
-from cartograph.plans.common import store
+from cartograph.llm import benchmark_overlap, line_quality, near_duplicates, source_mix, token_records
+from cartograph.plans.common import store, store_in_run
 from cartograph.session import run_folder
 from cartograph.sources.tables import read_table
 
@@ -21,6 +22,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return line_quality.score_quality(docs, model).where(f"score >= {line_quality.THRESHOLD}").select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of every group of near-duplicates."""
+    return near_duplicates.one_of_each_group(docs)
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark, edited copies included."""
+    found = benchmark_overlap.find_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
+    found = store_in_run(spark, found.select(F.col("doc_id").alias("found_id")).distinct(), "benchmark", "found")
+    return docs.join(found, docs.doc_id.eqNullSafe(found.found_id), "left_anti")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and sample documents so that every source meets its target size."""
     return source_mix.mixed_documents(docs)
@@ -33,6 +46,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 STAGES = [
     ("quality", keep_good_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark copies", drop_benchmark_copies),
     ("source mix", mix_sources),
     ("token records", write_tokens),
 ]
