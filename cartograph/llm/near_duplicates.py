@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.components import connected_components
 from cartograph.llm.documents import KEY, keyed_texts, row_key
+from cartograph.llm.key_filter import key_filter, maybe
 from cartograph.llm.word_arrays import Words, mix, shingles, text_blocks, words
 from cartograph.plans.common import store, store_in_run
 from cartograph.session import run_folder
@@ -114,8 +116,8 @@ def _describe_sets(docs: DataFrame) -> DataFrame:
         describe, f"key_a long, key_b long, doc_id long, n long, id long, {signature}")
 
 
-def _prefixes(docs: DataFrame, levels) -> DataFrame:
-    """(gram, id): the n-grams in the prefix of each row's set."""
+def _prefixes(docs: DataFrame, levels: Broadcast, among: Broadcast | None = None) -> DataFrame:
+    """(gram, id): the n-grams in the prefix of each row's set, if given only those that may be ``among`` them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +128,11 @@ def _prefixes(docs: DataFrame, levels) -> DataFrame:
                 order = np.lexsort((value, level, row))
                 place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
                 within = place <= size[row] - -(-size[row] * SIMILARITY // 100)
-                yield pa.RecordBatch.from_arrays([pa.array(value[order][within].view(np.int64)), pa.array(ids[row[within]])],
-                                                 names=["gram", "id"])
+                gram, owner = value[order][within].view(np.int64), ids[row[within]]
+                if among is not None:
+                    some = maybe(among.value, gram)
+                    gram, owner = gram[some], owner[some]
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(owner)], names=["gram", "id"])
 
     return docs.select("text").mapInArrow(cut, "gram long, id long")
 
@@ -148,20 +153,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, folder: str) -
     """The pairs (a, b) of set ids whose exact similarity reaches the threshold."""
     pairs = store(pairs, f"{folder}/pairs")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = store(sets.join(needed, "id").select("id", *KEY), f"{folder}/needed")
+    needed = key_filter(sets.join(needed, "id"), "key_a")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(maybe(needed.value, batch.column(0).to_numpy())))
             for block in text_blocks(batch.column(1)):
                 row, value = shingle_sets(words(block), block.rows)
+                _, ids = _set_ids(row, value, block.rows)
                 ends = np.searchsorted(row, np.arange(block.rows + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))],
+                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))],
                     names=["id", "grams"])
 
-    found = store(docs.join(needed, KEY).select("id", "text").mapInArrow(grams, "id long, grams array<long>")
-                  .dropDuplicates(["id"]), f"{folder}/grams")
+    found = docs.select("key_a", "text").mapInArrow(grams, "id long, grams array<long>").dropDuplicates(["id"])
     both = (pairs.join(found.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(found.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -185,10 +190,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct(*KEY, "n", *_SIGNATURE)).alias("one")).select("id", "one.*"), f"{folder}/sets")
 
     levels = spark.sparkContext.broadcast(_frequency_levels(docs))
-    prefixes = _prefixes(docs, levels)
-    shared = store(prefixes.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = store(_prefixes(docs, levels).groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                    .where("low < high"), f"{folder}/shared")
-    meeting = store(prefixes.join(shared, "gram").distinct(), f"{folder}/meeting")
+    meeting = store(_prefixes(docs, levels, key_filter(shared, "gram")).join(shared, "gram").distinct(), f"{folder}/meeting")
 
     leaders = meeting.select("id", F.explode(F.array("low", "high")).alias("leader")).where("id <> leader").select(
         F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
