@@ -149,6 +149,16 @@ def _plausible(left: str, right: str) -> Column:
             & (differ * (100 + SIMILARITY) <= (n + m) * (100 - SIMILARITY)))
 
 
+def _least_met(n: Column, m: Column) -> Column:
+    """N-grams that the prefixes of two sets of sizes ``n`` and ``m`` share if the sets reach the threshold.
+
+    Then the sets share at least ``both``, so a prefix holds at most its set's remainder of others; the
+    shared ones in the prefix that ends first in the common order are in the other prefix too.
+    """
+    both = F.ceil((n + m) * SIMILARITY / (100 + SIMILARITY))
+    return F.least(both - F.ceil(n * SIMILARITY / 100), both - F.ceil(m * SIMILARITY / 100)) + 1
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) of set ids whose exact similarity reaches the threshold."""
     pairs = store(pairs, f"{folder}/pairs")
@@ -211,7 +221,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = store(placed.join(mixed, "gram").join(described, "id"), f"{folder}/apart")
     others = (apart.alias("l").join(apart.alias("r"), (F.col("l.gram") == F.col("r.gram")) & (F.col("l.id") < F.col("r.id"))
                                     & (F.col("l.group") != F.col("r.group")) & _plausible("l", "r"))
-              .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+              .groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m"))
+              .agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= _least_met(F.col("n"), F.col("m"))).select("a", "b")
               .join(spark.read.parquet(f"{folder}/leaders/pairs"), ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(others, docs, sets, f"{folder}/others"))
     groups = store(connected_components(links), f"{folder}/final")
