@@ -204,11 +204,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                    .where("low < high"), f"{folder}/shared")
     meeting = store(_prefixes(docs, levels, key_filter(shared, "gram")).join(shared, "gram").distinct(), f"{folder}/meeting")
 
-    leaders = meeting.select("id", F.explode(F.array("low", "high")).alias("leader")).where("id <> leader").select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    # Whom this round leaves out, the next one compares; so it takes only pairs that meet often.
+    leaders = meeting.select("id", F.explode(F.array("low", "high")).alias("leader")).where("id <> leader").groupBy(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).agg(F.count(F.lit(1)).alias("met"))
     described = sets.select("id", "n", *_SIGNATURE)
+    often = F.col("p.met") * 2 >= _least_met(F.col("l.n"), F.col("r.n"))
     likely = (leaders.alias("p").join(described.alias("l"), F.col("p.a") == F.col("l.id"))
-              .join(described.alias("r"), (F.col("p.b") == F.col("r.id")) & _plausible("l", "r")).select("a", "b"))
+              .join(described.alias("r"), (F.col("p.b") == F.col("r.id")) & _plausible("l", "r") & often).select("a", "b"))
     links = _verified(likely, docs, sets, f"{folder}/leaders")
     groups = store(connected_components(links), f"{folder}/groups")
 
