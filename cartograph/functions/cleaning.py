@@ -45,6 +45,13 @@ def coerce_numeric(df: DataFrame, name: str) -> DataFrame:
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact sum of a price column, returned as double (null when no value)."""
+    """Sum of a price column, returned as double (null when no value).
+
+    Prices that the decimal type holds exactly are added exactly; others, very large or very small,
+    are added as doubles.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MONEY_TYPE)).cast("double")
+    money = c.try_cast(MONEY_TYPE)
+    held = F.coalesce(money.cast("double") == c, F.lit(False))
+    exact, rest = F.sum(F.when(held, money)).cast("double"), F.sum(F.when(~held, c).cast("double"))
+    return F.coalesce(exact + rest, exact, rest)

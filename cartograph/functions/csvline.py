@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
-DIGITS = r"^[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Possessive repeats: a long quoted field neither backtracks nor recurses.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+DIGITS = r"\A[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd HH:mm:ss, an optional fraction of up to six digits, an optional ' UTC'.
-EVENT_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)( UTC)?$"
+EVENT_TIME = (r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9](\.[0-9]{1,6})?)"
+              r"( UTC)?\z")
 
 
 def line_pattern(n_fields: int) -> str:

@@ -33,10 +33,6 @@ from cartograph.session import run_folder
 from cartograph.sources import landing as L
 from cartograph.sources.tables import catalog_rows, landing_lines, shop_events
 
-# A batch of new rows is broadcast to probe the stored table only below this many rows.
-BROADCAST_ROWS = 2_000_000
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -198,21 +194,16 @@ def merge_new_events(spark: SparkSession, rows: DataFrame, table: str, load_id:
     """Append the distinct rows of ``rows`` that the table does not hold yet; returns their count.
 
     The batch is deduplicated, then probes only the table's partitions for its
-    own dates.  When the batch measures under ``BROADCAST_ROWS`` it is
-    broadcast to pick the few stored rows it could repeat; beyond that both
-    sides are shuffled on the event columns.
+    own dates, a missing date included.  Spark picks the join from the sizes
+    it measures.
     """
     if not _exists(spark, table):
         spark.createDataFrame([], EVENT_TABLE_SCHEMA).write.mode("append").partitionBy("event_date").parquet(table)
     batch = _with_date(rows.select(*EVENT_COLUMNS).distinct())
     stored = read_event_table(spark, table)
-    stored_days = stored.join(batch.select("event_date").distinct(), "event_date", "left_semi")
-    n_batch = batch.count()
-    if n_batch == 0:
-        return 0
-    probe = F.broadcast(batch) if n_batch <= BROADCAST_ROWS else batch
-    cond = _null_safe_match(stored_days, probe, EVENT_COLUMNS)
-    seen = stored_days.join(probe, cond, "left_semi").select(*EVENT_COLUMNS)
+    days = batch.select(F.col("event_date").alias("day")).distinct()
+    stored_days = stored.join(days, stored["event_date"].eqNullSafe(days["day"]), "left_semi")
+    seen = stored_days.join(batch, _null_safe_match(stored_days, batch, EVENT_COLUMNS), "left_semi").select(*EVENT_COLUMNS)
     new = batch.join(seen, _null_safe_match(batch, seen, EVENT_COLUMNS), "left_anti")
     new = new.withColumn("load_id", F.lit(load_id))
     new.write.mode("append").partitionBy("event_date").parquet(table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +22,11 @@ from cartograph.operators import warehouse as W
 from cartograph.plans.common import purchase_rows, store
 from cartograph.schemas import EVENT_COLUMNS
 from cartograph.session import run_folder
+from cartograph.sources import landing as L
+from cartograph.sources.tables import landing_lines
 
 ELBOW_KS = range(1, 11)
 SILHOUETTE_KS = range(2, 11)
-SILHOUETTE_MAX_POINTS = 20_000
 SAMPLED_SILHOUETTE_POINTS = 2_000
 N_INIT = 10
 SEED = 42
@@ -64,11 +66,21 @@ def _labelled(spark, tables_dir, job, n_init):
     return K.label_all(z, models)
 
 
-def silhouette_scores(spark: SparkSession, tables_dir: str, n_init: int = N_INIT,
-                      max_points: int = SILHOUETTE_MAX_POINTS) -> DataFrame:
-    """k, silhouette for k = 2..10 (exact up to ``max_points`` buyers, sampled reference beyond)."""
-    labelled = _labelled(spark, tables_dir, "silhouette_scores", n_init)
-    return K.silhouette(labelled, list(SILHOUETTE_KS), max_points).select("k", "silhouette")
+def squared_silhouette_scores(spark: SparkSession, tables_dir: str, n_init: int = N_INIT) -> DataFrame:
+    """k, silhouette for k = 2..10 over all buyers, with squared Euclidean distances.
+
+    Squared distances to a cluster follow from its size and sums, so every buyer is scored exactly
+    without pairing buyers, however many there are.
+    """
+    z = _z(spark, tables_dir, run_folder(spark, "squared_silhouette_scores"))
+    vectors = K.assemble(z).select(K.VECTOR).persist()
+    try:
+        models = K.fit_sweep(vectors, SILHOUETTE_KS, n_init, SEED)
+        evaluator = ClusteringEvaluator(featuresCol=K.VECTOR, distanceMeasure="squaredEuclidean")
+        scores = [(k, evaluator.evaluate(model.transform(vectors))) for k, model in sorted(models.items())]
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(scores, "k int, silhouette double")
 
 
 def sampled_silhouette(spark: SparkSession, tables_dir: str, n_init: int = N_INIT,
@@ -80,7 +92,7 @@ def sampled_silhouette(spark: SparkSession, tables_dir: str, n_init: int = N_INI
 
 
 def best_k(spark: SparkSession, tables_dir: str, n_init: int = N_INIT) -> DataFrame:
-    return K.best_k(silhouette_scores(spark, tables_dir, n_init))
+    return K.best_k(squared_silhouette_scores(spark, tables_dir, n_init))
 
 
 def fit_clusters(z: DataFrame, folder: str, k: int = CLUSTERS, n_init: int = N_INIT) -> KMeansModel:
@@ -193,7 +205,7 @@ def score_new_buyers(spark: SparkSession, tables_dir: str, k: int = CLUSTERS) ->
     saved, and loaded back to score; new buyers' profiles cover their history
     plus the landed rows (distinct events, as in the incremental load).
     """
-    from cartograph.plans.loads import load_landed_events
+    from cartograph.plans.loads import load_landed_events, stage_lines
 
     folder = run_folder(spark, "score_new_buyers")
     history = _profile(spark, tables_dir, folder)
@@ -203,9 +215,11 @@ def score_new_buyers(spark: SparkSession, tables_dir: str, k: int = CLUSTERS) ->
     z = K.apply_moments(filled, spark.read.parquet(f"{folder}/scaler"), K.FEATURES).select("user_id", *K.Z_FEATURES)
     fit_clusters(z, folder, k)
 
-    loads = load_landed_events(spark, tables_dir, folder)
+    load_landed_events(spark, tables_dir, folder)
     merged = spark.read.parquet(f"{folder}/events")
-    landed_buyers = (W.purchases(merged.where(F.col("load_id").isin(loads))).select("user_id").distinct())
+    lines = landing_lines(spark, tables_dir).where(F.col("folder") == L.EVENT_FOLDER)
+    landed = L.good_events(stage_lines(L.judge_event_lines(lines), f"{folder}/landed"))
+    landed_buyers = W.purchases(landed.select(*EVENT_COLUMNS)).select("user_id").distinct()
     new_rows = W.purchases(merged.select(*EVENT_COLUMNS, "load_id")).join(
         landed_buyers, merged["user_id"].eqNullSafe(landed_buyers["user_id"]), "left_semi").select(*EVENT_COLUMNS)
     new_prof = C.customer_profile(new_rows)

@@ -50,7 +50,8 @@ def _merge_pairs(spark: SparkSession, pairs: DataFrame, table: str, tag: str) ->
     batch = pairs.distinct()
     if _exists(spark, table):
         stored = spark.read.parquet(table)
-        stored = stored.join(batch.select("purchase_date").distinct(), "purchase_date", "left_semi")
+        days = batch.select(F.col("purchase_date").alias("batch_date")).distinct()
+        stored = stored.join(days, stored["purchase_date"].eqNullSafe(days["batch_date"]), "left_semi")
         batch = batch.join(stored, _null_safe_match(batch, stored, ["purchase_date", "user_id"]), "left_anti")
     (batch.withColumn("load_id", F.lit(tag)).withColumn("day", F.col("purchase_date"))
      .write.mode("append").partitionBy("day").parquet(table))
