@@ -5,34 +5,52 @@ All state lives in folders below a warehouse folder (by default a new run
 folder under ``spark.checkpoint.dir``), so any executor or the driver can be
 lost and the job rerun:
 
-* landed lines are parsed once per batch and stored partitioned by their
+* the plan assigns every landed file to one load before anything is loaded, so a
+  load has the same id and the same files when it is repeated;
+* landed lines are parsed once per load and stored partitioned by their
   verdict (good / bad / header / empty); loads and quarantine read a pruned
   partition of that staging table;
-* tables are appended to (readers see either the old or the new files) or
-  written as a new version, never overwritten in place while a plan reads them;
-* a manifest records every loaded file, so a rerun skips it, and the merge into
-  the distinct-event table is an anti join, so a batch replayed after a stop
-  between the data commit and the manifest commit adds nothing.
+* every table keeps the rows of a load in partitions of their own, and repeating
+  the load replaces just these;
+* the steps table records what each load has been through.  A job takes up the
+  loads that lack its step, also those that a stopped run left behind.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cartograph.functions.cleaning import money_sum
 from cartograph.operators import warehouse as W
-from cartograph.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_COLUMNS
+from cartograph.schemas import EVENT_COLUMNS, EVENT_LOG_SCHEMA, EVENT_SCHEMA, ITEM_COLUMNS, ITEM_SCHEMA
 from cartograph.session import run_folder
 from cartograph.sources import landing as L
 from cartograph.sources.tables import catalog_rows, landing_lines, shop_events
 
+INITIAL = "000000"  # the load that holds the tables stored before any file landed
+NO_DAY = "none"  # partition of rows without a time
+STAGED, LOGGED, MERGED, REFRESHED, CATALOGUED, BUILT = "staged", "logged", "merged", "refreshed", "catalogued", "built"
+_JUDGES = {L.EVENT_FOLDER: L.judge_event_lines, L.ITEM_FOLDER: L.judge_item_lines}
+_DAILY_SCHEMA = "purchase_date date, purchases bigint, revenue double, buyers bigint, day string"
+
+
+def _with_text(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]
+                        + [T.StructField(n, T.StringType()) for n in names])
+
+
+LOG_SCHEMA = T.StructType([*EVENT_LOG_SCHEMA.fields, T.StructField("line_no", T.LongType()),
+                           T.StructField("load_id", T.StringType()), T.StructField("file", T.StringType())])
+EVENT_TABLE_SCHEMA = _with_text(EVENT_SCHEMA, "load_id", "event_day")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -45,204 +63,196 @@ def _wh(spark: SparkSession, warehouse_dir: str | None, job: str) -> str:
     return warehouse_dir or run_folder(spark, job)
 
 
-# Landed files: staging by verdict, quarantine, manifest
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, without rows if none were written yet."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def stage_lines(judged: DataFrame, path: str) -> DataFrame:
-    """Store judged lines partitioned by ``kind`` (one parse pass) and return the stored table.
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` partitioned by ``columns``; only partitions that it has rows for are replaced."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
 
-    Dynamic partition overwrite replaces only the files' own partitions, so
-    staging the same files again is idempotent.
+def grouped_for_write(df: DataFrame, period: str) -> DataFrame:
+    """Bring rows of a period together before a write partitioned by it.
+
+    Small periods share a task and large ones are split, rows without a time included.
     """
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "file_name").parquet(path)
-    parts = ["kind", "file_name"]
-    schema = T.StructType([f for f in judged.schema.fields if f.name not in parts]
-                          + [judged.schema[p] for p in parts])
-    return judged.sparkSession.read.schema(schema).parquet(path)
+    return df.hint("rebalance", F.col(period))
 
 
-def pending_files(landing: DataFrame, folder: str, manifest: str) -> DataFrame:
-    """file_name, arrived_at of landed files in ``folder`` not yet in the manifest."""
-    files = landing.where(F.col("folder") == folder).select("file_name", "arrived_at").distinct()
-    spark = landing.sparkSession
-    if _exists(spark, manifest):
-        files = files.join(spark.read.parquet(manifest).select("file_name"), "file_name", "left_anti")
-    return files
+# Loads: which files they hold and what they have been through
 
 
-def record_loaded(files: DataFrame, manifest: str, load_id: str) -> None:
-    """Append file names to the manifest once their rows are committed."""
-    (files.select("file_name", "arrived_at", F.lit(load_id).alias("load_id"),
-                  F.current_timestamp().alias("loaded_at"))
-     .write.mode("append").parquet(manifest))
+def record_step(spark: SparkSession, wh: str, load_id: str, step: str) -> None:
+    spark.createDataFrame([(load_id, step)], "load_id string, step string").coalesce(1).write.mode("append").parquet(
+        f"{wh}/steps")
 
 
-def quarantine(staged: DataFrame, path: str) -> None:
-    """Write bad lines (folder, file_name, line_no, line, arrived_at) to the quarantine table."""
-    (staged.where(F.col("kind") == L.BAD).select("folder", "file_name", "line_no", "line", "arrived_at")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
+def loads_with(spark: SparkSession, wh: str, step: str) -> list[str]:
+    """Ids of the loads that have been through ``step``, oldest first."""
+    steps = read_stored(spark, f"{wh}/steps", "load_id string, step string")
+    return sorted(r.load_id for r in steps.where(F.col("step") == step).select("load_id").distinct().collect())
 
 
-def _stage_pending(spark, landing, folder, wh, judge):
-    """Stage the pending files of ``folder``; returns (staged lines, pending files, load id)."""
-    manifest = f"{wh}/manifest/{folder}"
-    files = pending_files(landing, folder, manifest)
-    load_id = uuid.uuid4().hex[:12]
-    lines = landing.join(files.select("file_name"), "file_name", "left_semi")
-    staged = stage_lines(judge(lines), f"{wh}/staging/{folder}/{load_id}")
-    quarantine(staged, f"{wh}/quarantine/{folder}")
-    return staged, files, load_id, manifest
+def plan_loads(landing: DataFrame, folder: str, wh: str) -> list[str]:
+    """Assign landed files without a load to a new one; returns the ids of all loads, oldest first."""
+    spark, path, schema = landing.sparkSession, f"{wh}/plan/{folder}", "file_name string, arrived_at timestamp_ntz, load_id string"
 
+    def ids() -> list[str]:
+        return sorted(r.load_id for r in read_stored(spark, path, schema).select("load_id").distinct().collect())
+
+    load_id = f"{len(ids()) + 1:06d}-{folder}-{uuid.uuid4().hex[:8]}"
+    (landing.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+     .join(read_stored(spark, path, schema), "file_name", "left_anti")
+     .withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(path))
+    return ids()
 
-def ingest_event_files(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Parse landed event files, quarantine bad lines and load good rows into the landed-event table.
 
-    The table is partitioned by source file and written with dynamic partition
-    overwrite: a file loads completely or not at all, and loading it again
-    replaces it instead of adding it twice.  Returns file_name, line_no and the
-    six event columns of every good line (repeated lines stay).
+def stage_lines(judged: DataFrame, path: str) -> DataFrame:
+    """Store judged lines partitioned by ``kind`` (one parse pass) and return the stored table."""
+    replace_partitions(judged, path, "kind", "file_name")
+    return _staged(judged, path)
+
+
+def _staged(judged: DataFrame, path: str) -> DataFrame:
+    parts = ["kind", "file_name"]
+    schema = T.StructType([f for f in judged.schema.fields if f.name not in parts] + [judged.schema[p] for p in parts])
+    return judged.sparkSession.read.schema(schema).parquet(path)
+
+
+def quarantine(staged: DataFrame, path: str) -> None:
+    """Write bad lines (folder, file_name, line_no, line, arrived_at) to the quarantine table."""
+    replace_partitions(L.bad_lines(staged), path, "file_name")
+
+
+def pending_loads(spark: SparkSession, tables_dir: str, folder: str, wh: str, step: str) -> Iterator[tuple[str, DataFrame]]:
+    """(load id, judged lines) of every load of ``folder`` that has not been through ``step``.
+
+    A load's step is recorded when the caller asks for the next load, so one that fails is given out again.
     """
-    wh = _wh(spark, warehouse_dir, "ingest_event_files")
-    staged, files, load_id, manifest = _stage_pending(
-        spark, landing_lines(spark, tables_dir), L.EVENT_FOLDER, wh, L.judge_event_lines)
-    table = f"{wh}/landed_events"
-    (L.good_events(staged).withColumn("source_file", F.col("file_name"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table))
-    record_loaded(files, manifest, load_id)
-    return spark.read.parquet(table).select("file_name", "line_no", *EVENT_COLUMNS)
+    landing = landing_lines(spark, tables_dir).where(F.col("folder") == folder)
+    loads, done, staged = plan_loads(landing, folder, wh), loads_with(spark, wh, step), loads_with(spark, wh, STAGED)
+    for load_id in loads:
+        if load_id in done:
+            continue
+        files = spark.read.parquet(f"{wh}/plan/{folder}").where(F.col("load_id") == load_id)
+        judged = _JUDGES[folder](landing.join(files.select("file_name"), "file_name", "left_semi"))
+        path = f"{wh}/staging/{folder}/{load_id}"
+        if load_id not in staged:
+            quarantine(stage_lines(judged, path), f"{wh}/quarantine/{folder}")
+            record_step(spark, wh, load_id, STAGED)
+        yield load_id, _staged(judged, path)
+        record_step(spark, wh, load_id, step)
 
 
-def ingest_item_files(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Parse landed catalogue files, quarantine bad lines and append good rows to the raw catalogue."""
-    wh = _wh(spark, warehouse_dir, "ingest_item_files")
-    staged, files, load_id, manifest = _stage_pending(
-        spark, landing_lines(spark, tables_dir), L.ITEM_FOLDER, wh, L.judge_item_lines)
-    table = f"{wh}/landed_items"
-    (L.good_items(staged).withColumn("source_file", F.col("file_name"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table))
-    record_loaded(files, manifest, load_id)
-    return spark.read.parquet(table).select("file_name", "line_no", *ITEM_COLUMNS)
+# Event log and raw catalogue: every row as it came
 
 
-def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.landing_file_report(landing_lines(spark, tables_dir))
+def _log_landed_events(spark: SparkSession, tables_dir: str, wh: str) -> DataFrame:
+    """Add the good lines of pending event files to the log, one partition per file; returns the log."""
+    for load_id, staged in pending_loads(spark, tables_dir, L.EVENT_FOLDER, wh, LOGGED):
+        rows = L.good_events(staged).withColumn("source_file", F.col("file_name")).withColumnRenamed("file_name", "file")
+        replace_partitions(rows.withColumn("load_id", F.lit(load_id)), f"{wh}/event_log", "load_id", "file")
+    return read_stored(spark, f"{wh}/event_log", LOG_SCHEMA)
 
 
-# Event log appends
+def ingest_event_files(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Parse landed event files, quarantine bad lines and load good rows into the event log.
+
+    A file loads completely or not at all, and loading it again replaces it
+    instead of adding it twice.  Returns file_name, line_no and the six event
+    columns of every good line (repeated lines stay).
+    """
+    log = _log_landed_events(spark, tables_dir, _wh(spark, warehouse_dir, "ingest_event_files"))
+    return log.where(F.col("load_id") != INITIAL).select(F.col("source_file").alias("file_name"), "line_no", *EVENT_COLUMNS)
 
 
 def append_event_batch(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Append every good line of each landed event file to the event log as it is.
+    """The event log after appending every good line of each landed event file as it is.
 
-    The log is partitioned by ``source_file``; each file is written as its own
-    partition with dynamic overwrite, so it commits all its rows or none and a
-    rerun replaces it.  Nothing is deduplicated: repeated lines and resent
-    files are appended again.  A missing log is created from the stored one.
+    Nothing is deduplicated: repeated lines and resent files are appended
+    again, and a landed file may have the name of one that the log already
+    holds.  A missing log is created from the stored one.
     """
     wh = _wh(spark, log_dir, "append_event_batch")
-    log = f"{wh}/event_log"
-    if not _exists(spark, log):
-        shop_events(spark, tables_dir).select(*EVENT_COLUMNS, "source_file").write.partitionBy(
-            "source_file").parquet(log)
-    staged, files, load_id, manifest = _stage_pending(
-        spark, landing_lines(spark, tables_dir), L.EVENT_FOLDER, wh, L.judge_event_lines)
-    (L.good_events(staged).select(*EVENT_COLUMNS, F.col("file_name").alias("source_file"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(log))
-    record_loaded(files, manifest, load_id)
-    return spark.read.parquet(log).select(*EVENT_COLUMNS, "source_file")
+    if INITIAL not in loads_with(spark, wh, LOGGED):
+        stored = shop_events(spark, tables_dir).select(*EVENT_COLUMNS, "source_file").withColumns(
+            {"load_id": F.lit(INITIAL), "file": F.col("source_file")})
+        replace_partitions(stored, f"{wh}/event_log", "load_id", "file")
+        record_step(spark, wh, INITIAL, LOGGED)
+    return _log_landed_events(spark, tables_dir, wh).select(*EVENT_COLUMNS, "source_file")
 
 
-# Distinct event table with incremental merges
+def ingest_item_files(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Parse landed catalogue files, quarantine bad lines and append good rows to the raw catalogue."""
+    wh = _wh(spark, warehouse_dir, "ingest_item_files")
+    table = f"{wh}/catalog_rows"
+    for load_id, staged in pending_loads(spark, tables_dir, L.ITEM_FOLDER, wh, LOGGED):
+        rows = L.good_items(staged).withColumns({"load_id": F.lit(load_id), "file": F.col("file_name")})
+        replace_partitions(rows, table, "load_id", "file")
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                           *_with_text(ITEM_SCHEMA, "load_id", "file").fields])
+    return read_stored(spark, table, schema).select("file_name", "line_no", *ITEM_COLUMNS)
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.landing_file_report(landing_lines(spark, tables_dir))
+
 
+# Distinct event table with incremental merges
 
-def clustered_by_time(df: DataFrame, period: str) -> DataFrame:
-    """Range-partition rows on (period, event_time) before a write partitioned by ``period``.
 
-    Each task then holds one or two periods, so a write produces about one
-    file per task instead of one per task and period, while a large period
-    is still split over many tasks.
-    """
-    return df.repartitionByRange(period, "event_time")
+def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-# Stored distinct-event table: the six event columns, the load that added a row, and its date.
-EVENT_TABLE_SCHEMA = T.StructType(
-    [f for f in EVENT_SCHEMA.fields] + [T.StructField("load_id", T.StringType()),
-                                        T.StructField("event_date", T.DateType())])
+def day_of(column: str) -> Column:
+    """The calendar day of a date or time as text, ``NO_DAY`` if it is missing."""
+    return F.coalesce(F.col(column).cast("date").cast("string"), F.lit(NO_DAY))
 
 
-def read_event_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored distinct-event table (readable while empty)."""
-    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
+def _days(df: DataFrame) -> list[str]:
+    """The days in ``df``: as many as the calendar has, however many rows there are."""
+    return [r.event_day for r in df.select("event_day").distinct().collect()]
 
 
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("event_time"))
+def add_new_rows(rows: DataFrame, time_column: str, table: str, load_id: str) -> DataFrame:
+    """Store the distinct ``rows`` that no other load has stored; returns what this load holds.
 
+    The table is partitioned by load and day.  Only the days of ``rows`` are
+    read, and repeating a load replaces its own rows.
+    """
+    spark, columns, schema = rows.sparkSession, rows.columns, _with_text(rows.schema, "load_id", "event_day")
+    batch = rows.distinct().withColumn("event_day", day_of(time_column))
+    stored = read_stored(spark, table, schema).where(F.col("event_day").isin(_days(batch)) & (F.col("load_id") != load_id))
+    seen = stored.join(batch, _null_safe_match(stored, batch, columns), "left_semi").select(*columns)
+    new = batch.join(seen, _null_safe_match(batch, seen, columns), "left_anti").withColumn("load_id", F.lit(load_id))
+    replace_partitions(grouped_for_write(new, "event_day"), table, "load_id", "event_day")
+    return read_stored(spark, table, schema).where(F.col("load_id") == load_id).select(*columns)
 
-def init_event_table(spark: SparkSession, tables_dir: str, table: str) -> None:
-    """Create the distinct-event table from the stored log, partitioned by event date."""
-    rows = _with_date(W.dedup_events(shop_events(spark, tables_dir))).withColumn("load_id", F.lit("initial"))
-    clustered_by_time(rows, "event_date").write.partitionBy("event_date").parquet(table)
 
+def read_event_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored distinct events with the load that added each and its day."""
+    return read_stored(spark, table, EVENT_TABLE_SCHEMA)
 
-def merge_new_events(spark: SparkSession, rows: DataFrame, table: str, load_id: str) -> int:
-    """Append the distinct rows of ``rows`` that the table does not hold yet; returns their count.
 
-    The batch is deduplicated, then probes only the table's partitions for its
-    own dates, a missing date included.  Spark picks the join from the sizes
-    it measures.
-    """
-    if not _exists(spark, table):
-        spark.createDataFrame([], EVENT_TABLE_SCHEMA).write.mode("append").partitionBy("event_date").parquet(table)
-    batch = _with_date(rows.select(*EVENT_COLUMNS).distinct())
-    stored = read_event_table(spark, table)
-    days = batch.select(F.col("event_date").alias("day")).distinct()
-    stored_days = stored.join(days, stored["event_date"].eqNullSafe(days["day"]), "left_semi")
-    seen = stored_days.join(batch, _null_safe_match(stored_days, batch, EVENT_COLUMNS), "left_semi").select(*EVENT_COLUMNS)
-    new = batch.join(seen, _null_safe_match(batch, seen, EVENT_COLUMNS), "left_anti")
-    new = new.withColumn("load_id", F.lit(load_id))
-    new.write.mode("append").partitionBy("event_date").parquet(table)
-    return read_event_table(spark, table).where(F.col("load_id") == load_id).count()
-
-
-def load_landed_events(spark: SparkSession, tables_dir: str, wh: str, files_per_batch: int = 16) -> list[str]:
-    """Merge every pending landed event file into the distinct-event table; returns the load ids.
-
-    Files go in arrived_at order, ``files_per_batch`` at a time; each batch is
-    staged once, its bad lines quarantined, its new rows appended and its file
-    names recorded.  Only file names (not rows) pass through the driver.
-    """
+def load_landed_events(spark: SparkSession, tables_dir: str, wh: str) -> DataFrame:
+    """Merge every pending landed event file into the distinct-event table, which starts as the stored log."""
     table = f"{wh}/events"
-    if not _exists(spark, table):
-        init_event_table(spark, tables_dir, table)
-    landing = landing_lines(spark, tables_dir)
-    manifest = f"{wh}/manifest/{L.EVENT_FOLDER}"
-    names = [r.file_name for r in pending_files(landing, L.EVENT_FOLDER, manifest)
-             .orderBy("arrived_at", "file_name").select("file_name").collect()]
-    loads = []
-    for start in range(0, len(names), files_per_batch):
-        chunk = names[start:start + files_per_batch]
-        load_id = f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        lines = landing.where(F.col("file_name").isin(chunk))
-        staged = stage_lines(L.judge_event_lines(lines), f"{wh}/staging/{L.EVENT_FOLDER}/{load_id}")
-        quarantine(staged, f"{wh}/quarantine/{L.EVENT_FOLDER}")
-        merge_new_events(spark, L.good_events(staged), table, load_id)
-        files = lines.select("file_name", "arrived_at").distinct()
-        record_loaded(files, manifest, load_id)
-        loads.append(load_id)
-    return loads
+    if INITIAL not in loads_with(spark, wh, MERGED):
+        rows = W.dedup_events(shop_events(spark, tables_dir)).select(*EVENT_COLUMNS).withColumns(
+            {"load_id": F.lit(INITIAL), "event_day": day_of("event_time")})
+        replace_partitions(grouped_for_write(rows, "event_day"), table, "load_id", "event_day")
+        record_step(spark, wh, INITIAL, MERGED)
+    for load_id, staged in pending_loads(spark, tables_dir, L.EVENT_FOLDER, wh, MERGED):
+        add_new_rows(L.good_events(staged).select(*EVENT_COLUMNS), "event_time", table, load_id)
+    return read_event_table(spark, table)
 
 
 def incremental_event_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The distinct-event table after merging every landed event file into it."""
-    wh = _wh(spark, warehouse_dir, "incremental_event_load")
-    load_landed_events(spark, tables_dir, wh)
-    return spark.read.parquet(f"{wh}/events").select(*EVENT_COLUMNS)
+    return load_landed_events(spark, tables_dir, _wh(spark, warehouse_dir, "incremental_event_load")).select(*EVENT_COLUMNS)
 
 
 # Daily sales, refreshed for touched dates only
@@ -258,71 +268,60 @@ def daily_sales(purchases: DataFrame) -> DataFrame:
 def refresh_daily_sales(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge landed event files, then rewrite the stored daily sales only for the dates they touched.
 
-    The daily table is partitioned by date and written with dynamic partition
-    overwrite, so untouched days are never rewritten; a rerun finds no pending
-    file and changes nothing.  The result equals a full recomputation.
+    Loads whose days were not refreshed yet are taken up, also after a stop
+    between the merge and the refresh.  The result equals a full recomputation.
     """
     wh = _wh(spark, warehouse_dir, "refresh_daily_sales")
-    table, daily = f"{wh}/events", f"{wh}/daily_sales"
-    if not _exists(spark, table):
-        init_event_table(spark, tables_dir, table)
-    if not _exists(spark, daily):
-        full = W.purchases(spark.read.parquet(table))
-        daily_sales(full).withColumn("day", F.col("purchase_date")).write.partitionBy("day").parquet(daily)
-    loads = load_landed_events(spark, tables_dir, wh)
+    events, refreshed = load_landed_events(spark, tables_dir, wh), loads_with(spark, wh, REFRESHED)
+    loads = [i for i in loads_with(spark, wh, MERGED) if i not in refreshed]
     if loads:
-        stored = spark.read.parquet(table)
-        touched = (stored.where(F.col("load_id").isin(loads) & (F.col("event_type") == W.PURCHASE))
-                   .select(F.col("event_date").alias("day")).distinct())
-        affected = W.purchases(stored).join(touched, stored["event_date"].eqNullSafe(touched["day"]), "left_semi")
-        (daily_sales(affected).withColumn("day", F.col("purchase_date"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily))
-    return spark.read.parquet(daily).select("purchase_date", "purchases", "revenue", "buyers")
+        touched = _days(W.purchases(events.where(F.col("load_id").isin(loads))))
+        sales = daily_sales(W.purchases(events.where(F.col("event_day").isin(touched))))
+        replace_partitions(sales.withColumn("day", day_of("purchase_date")), f"{wh}/daily_sales", "day")
+        for load_id in loads:
+            record_step(spark, wh, load_id, REFRESHED)
+    return read_stored(spark, f"{wh}/daily_sales", _DAILY_SCHEMA).drop("day")
 
 
 # Catalogue: consolidated table replaced by versions
 
 
-def _current_version(spark: SparkSession, root: str) -> int | None:
-    if not _exists(spark, root):
-        return None
-    row = spark.read.parquet(root).agg(F.max("version").alias("v")).first()
-    return None if row.v is None else int(row.v)
-
-
-def read_catalog_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("version") == version).select(*ITEM_COLUMNS)
+def read_catalog(spark: SparkSession, wh: str) -> DataFrame:
+    """The newest complete version of the consolidated catalogue; a version is named by its last load."""
+    version = loads_with(spark, wh, CATALOGUED)[-1]
+    rows = read_stored(spark, f"{wh}/catalog", _with_text(ITEM_SCHEMA, "version"))
+    return rows.where(F.col("version") == version).select(*ITEM_COLUMNS)
 
 
 def merge_catalog_updates(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert landed catalogue rows into the consolidated catalogue.
 
     The new content reads the current version, so it is written as the next
-    version (a new partition) instead of overwriting the folder it reads;
-    readers take the highest committed version.  Consolidation takes maxima
-    per column, so merging updates one batch at a time, in any order, equals
-    consolidating all rows at once, and a rerun gives the same table.
+    one, which readers take only when it is complete.  Consolidation takes
+    maxima per column, so merging updates one load at a time, in any order,
+    equals consolidating all rows at once.
     """
     wh = _wh(spark, warehouse_dir, "merge_catalog_updates")
-    root = f"{wh}/catalog"
-    version = _current_version(spark, root)
-    if version is None:
-        W.consolidate_items(catalog_rows(spark, tables_dir)).withColumn("version", F.lit(0)).write.partitionBy(
-            "version").parquet(root)
-        version = 0
-    staged, files, load_id, manifest = _stage_pending(
-        spark, landing_lines(spark, tables_dir), L.ITEM_FOLDER, wh, L.judge_item_lines)
-    updates = L.good_items(staged).select(*ITEM_COLUMNS)
-    current = read_catalog_version(spark, root, version)
-    merged = W.consolidate_items(current.unionByName(updates))
-    merged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(root)
-    record_loaded(files, manifest, load_id)
-    return read_catalog_version(spark, root, version + 1)
+
+    def write(items: DataFrame, version: str) -> None:
+        replace_partitions(W.consolidate_items(items).withColumn("version", F.lit(version)), f"{wh}/catalog", "version")
+
+    if not loads_with(spark, wh, CATALOGUED):
+        write(catalog_rows(spark, tables_dir), INITIAL)
+        record_step(spark, wh, INITIAL, CATALOGUED)
+    for load_id, staged in pending_loads(spark, tables_dir, L.ITEM_FOLDER, wh, CATALOGUED):
+        write(read_catalog(spark, wh).unionByName(L.good_items(staged).select(*ITEM_COLUMNS)), load_id)
+    return read_catalog(spark, wh)
 
 
 # The warehouse
 
 
+def latest_build(spark: SparkSession, wh: str) -> str:
+    """Folder of the newest complete build: events, items and audit."""
+    return f"{wh}/builds/{loads_with(spark, wh, BUILT)[-1]}"
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load events and catalogue, remove repeat events, consolidate the catalogue, store both.
 
@@ -330,23 +329,27 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     are partitioned by month, so reports over a period prune files.  Row
     counts before and after each cleaning step come from column-less scans of
     the inputs and of the stored outputs, and are stored as the audit table.
-    Rebuilding replaces the tables: the outputs never feed their own plan.
+    Every build has a folder of its own, and readers stay with the last one
+    until the next is complete.
     """
     wh = _wh(spark, warehouse_dir, "build_warehouse")
+    build = f"{len(loads_with(spark, wh, BUILT)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{wh}/builds/{build}"
     raw_ev = by_position(shop_events(spark, tables_dir), EVENT_COLUMNS)
     raw_it = by_position(catalog_rows(spark, tables_dir), ITEM_COLUMNS)
 
-    W.consolidate_items(raw_it).write.mode("overwrite").parquet(f"{wh}/items")
-    items = spark.read.parquet(f"{wh}/items")
+    W.consolidate_items(raw_it).write.parquet(f"{folder}/items")
+    items = spark.read.parquet(f"{folder}/items")
     enriched = W.enrich_events(W.dedup_events(raw_ev), items).withColumn(
         "month", F.trunc(F.to_date("event_time"), "month"))
-    clustered_by_time(enriched, "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{wh}/events")
-    events = spark.read.parquet(f"{wh}/events")
+    grouped_for_write(enriched, "month").write.partitionBy("month").parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")
 
     audit = spark.createDataFrame(
         [("events", raw_ev.count(), events.count()), ("items", raw_it.count(), items.count())],
         "table_name string, rows_before bigint, rows_after bigint")
-    audit.write.mode("overwrite").parquet(f"{wh}/audit")
+    audit.write.parquet(f"{folder}/audit")
+    record_step(spark, wh, build, BUILT)
     return events.select(*W.ENRICHED_COLUMNS)
 
 

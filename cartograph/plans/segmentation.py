@@ -215,12 +215,11 @@ def score_new_buyers(spark: SparkSession, tables_dir: str, k: int = CLUSTERS) ->
     z = K.apply_moments(filled, spark.read.parquet(f"{folder}/scaler"), K.FEATURES).select("user_id", *K.Z_FEATURES)
     fit_clusters(z, folder, k)
 
-    load_landed_events(spark, tables_dir, folder)
-    merged = spark.read.parquet(f"{folder}/events")
+    merged = load_landed_events(spark, tables_dir, folder)
     lines = landing_lines(spark, tables_dir).where(F.col("folder") == L.EVENT_FOLDER)
     landed = L.good_events(stage_lines(L.judge_event_lines(lines), f"{folder}/landed"))
     landed_buyers = W.purchases(landed.select(*EVENT_COLUMNS)).select("user_id").distinct()
-    new_rows = W.purchases(merged.select(*EVENT_COLUMNS, "load_id")).join(
+    new_rows = W.purchases(merged.select(*EVENT_COLUMNS)).join(
         landed_buyers, merged["user_id"].eqNullSafe(landed_buyers["user_id"]), "left_semi").select(*EVENT_COLUMNS)
     new_prof = C.customer_profile(new_rows)
     scaler = spark.read.parquet(f"{folder}/scaler")

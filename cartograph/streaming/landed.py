@@ -10,9 +10,9 @@ ever-growing in-memory state store, the state lives in tables under
 ``state_dir`` on shared storage, and every micro-batch is applied by
 ``foreachBatch`` with writes keyed by its batch id:
 
-* ``events`` - distinct good rows, partitioned by event date.  A batch's rows
-  are anti-joined against the table (only the dates they touch) and appended
-  with the batch id, so a replayed batch adds nothing twice;
+* ``events`` - distinct good rows, partitioned by batch and event date.  A batch
+  stores the rows that no other batch has (only the dates it touches are read),
+  and a replayed batch replaces its own;
 * ``buyer_days`` - distinct (purchase date, buyer) pairs, maintained the same way;
 * ``deltas/*/batch=<id>`` - what each batch added to the running reports
   (events per type; purchases, revenue and new buyers per day), recomputed from
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.functions.cleaning import MONEY_TYPE
-from cartograph.plans.loads import _exists, _null_safe_match, merge_new_events, read_event_table, stage_lines
+from cartograph.plans.loads import add_new_rows, read_event_table, stage_lines
 from cartograph.schemas import EVENT_COLUMNS, LANDING_SCHEMA
 from cartograph.sources import landing as L
 
@@ -45,34 +45,16 @@ def landed_line_stream(spark: SparkSession, source_dir: str, files_per_trigger:
             .where(F.col("folder") == L.EVENT_FOLDER))
 
 
-def _merge_pairs(spark: SparkSession, pairs: DataFrame, table: str, tag: str) -> None:
-    """Append (purchase_date, user_id) pairs the table lacks, tagged with ``tag``."""
-    batch = pairs.distinct()
-    if _exists(spark, table):
-        stored = spark.read.parquet(table)
-        days = batch.select(F.col("purchase_date").alias("batch_date")).distinct()
-        stored = stored.join(days, stored["purchase_date"].eqNullSafe(days["batch_date"]), "left_semi")
-        batch = batch.join(stored, _null_safe_match(batch, stored, ["purchase_date", "user_id"]), "left_anti")
-    (batch.withColumn("load_id", F.lit(tag)).withColumn("day", F.col("purchase_date"))
-     .write.mode("append").partitionBy("day").parquet(table))
-
-
 def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> None:
     """Apply one micro-batch of landed lines to the state tables (idempotent per batch id)."""
     tag = f"batch-{batch_id}"
     staged = stage_lines(L.judge_event_lines(lines), f"{state_dir}/staging/batch={batch_id}")
     (staged.where(F.col("kind") == L.BAD).select("folder", "file_name", "line_no", "line", "arrived_at")
      .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}"))
-    events_table = f"{state_dir}/events"
-    good = L.good_events(staged).select(*EVENT_COLUMNS)
-    merge_new_events(spark, good, events_table, tag)
-    added = read_event_table(spark, events_table).where(F.col("load_id") == tag).select(*EVENT_COLUMNS)
+    added = add_new_rows(L.good_events(staged).select(*EVENT_COLUMNS), "event_time", f"{state_dir}/events", tag)
     purchases = added.where(F.col("event_type") == PURCHASE)
-
-    pairs_table = f"{state_dir}/buyer_days"
-    _merge_pairs(spark, purchases.select(F.to_date("event_time").alias("purchase_date"), "user_id"),
-                 pairs_table, tag)
-    new_pairs = spark.read.parquet(pairs_table).where(F.col("load_id") == tag)
+    new_pairs = add_new_rows(purchases.select(F.to_date("event_time").alias("purchase_date"), "user_id"),
+                             "purchase_date", f"{state_dir}/buyer_days", tag)
 
     (added.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
      .write.mode("overwrite").parquet(f"{state_dir}/deltas/event_types/batch={batch_id}"))

@@ -1,5 +1,6 @@
 """Landed-file ingestion and incremental loads against brute-force readings of the same lines."""
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from cartograph.plans import loads
-from cartograph.schemas import EVENT_COLUMNS
+from cartograph.schemas import EVENT_COLUMNS, EVENT_LOG_SCHEMA, LANDING_SCHEMA
 from tests.landing_reference import judge
 
 
@@ -95,14 +96,70 @@ def test_incremental_load_is_distinct_union_and_rerun_safe(spark, tables):
     assert Counter(again) == Counter(first)
 
 
+def _daily_sales(rows):
+    """purchase_date -> (purchases, revenue, buyers), computed row by row."""
+    days = {}
+    for time, kind, _, price, user, _ in rows:
+        if kind == "purchase":
+            day = days.setdefault(time and time.date(), [0, [], set()])
+            day[0] += 1
+            day[1] += [] if price is None else [price]
+            day[2] |= {user} - {None}
+    return {d: (n, pytest.approx(math.fsum(prices)) if prices else None, len(users)) for d, (n, prices, users) in days.items()}
+
+
 def test_refresh_daily_sales_equals_full_recomputation(spark, tables):
-    from pyspark.sql import functions as F
-    from cartograph.operators.warehouse import purchases
+    good = [row for _, _, k, row in judge(_landing(tables), "customer") if k == "good"]
+    want = _daily_sales(set(_shop_rows(tables)) | set(good))
+    wh = _wh()
+    for _ in range(2):
+        rows = _rows(loads.refresh_daily_sales(spark, tables, wh))
+        assert len(rows) == len(want)
+        assert {r[0]: r[1:] for r in rows} == want
+
+
+def test_daily_sales_catch_up_after_a_stop_between_merge_and_refresh(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "odd")
+    good = [row for _, _, k, row in judge(_landing(tables), "customer") if k == "good"]
+    wh = _wh()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads, "daily_sales", lambda purchases: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.refresh_daily_sales(spark, tables, wh)
+    got = {r[0]: tuple(r[1:]) for r in _rows(loads.refresh_daily_sales(spark, tables, wh))}
+    assert got == _daily_sales(set(_shop_rows(tables)) | set(good))
+
+
+def test_a_load_stopped_before_its_step_is_recorded_adds_nothing_twice(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "odd")
+    good = [row for _, _, k, row in judge(_landing(tables), "customer") if k == "good"]
+    wh, record = _wh(), loads.record_step
+
+    def stop(spark, wh, load_id, step):
+        if load_id != loads.INITIAL and step in (loads.MERGED, loads.LOGGED):
+            raise RuntimeError("stopped")
+        record(spark, wh, load_id, step)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads, "record_step", stop)
+        for job in (loads.incremental_event_load, loads.append_event_batch):
+            with pytest.raises(RuntimeError, match="stopped"):
+                job(spark, tables, wh)
+    assert Counter(_rows(loads.incremental_event_load(spark, tables, wh))) == Counter(set(_shop_rows(tables)) | set(good))
+    n_shop = len(pd.read_parquet(os.path.join(tables, "shop_events.parquet")))
+    assert loads.append_event_batch(spark, tables, wh).count() == n_shop + len(good)
+
+
+def test_a_landed_file_may_reuse_the_name_of_a_logged_one(spark, tmp_path):
+    time = dt.datetime(2023, 1, 1)
+    event = (time, "view", 1, 2.0, 3, "s", "2023.csv")
+    spark.createDataFrame([event] * 2, EVENT_LOG_SCHEMA).write.parquet(f"{tmp_path}/shop_events.parquet")
+    lines = ["header", "2023-01-01 00:00:00 UTC,view,1,2.0,3,s"]
+    spark.createDataFrame([("customer", "2023.csv", n, line, time) for n, line in enumerate(lines, 1)],
+                          LANDING_SCHEMA).write.parquet(f"{tmp_path}/landing_lines.parquet")
     wh = _wh()
-    refreshed = _rows(loads.refresh_daily_sales(spark, tables, wh))
-    full = _rows(loads.daily_sales(purchases(spark.read.parquet(f"{wh}/events"))))
-    assert Counter(refreshed) == Counter(full)
-    assert Counter(_rows(loads.refresh_daily_sales(spark, tables, wh))) == Counter(refreshed)
+    for _ in range(2):
+        assert _rows(loads.append_event_batch(spark, str(tmp_path), wh)) == [event] * 3
 
 
 def test_merge_catalog_updates_equals_consolidating_everything(spark, tables):
@@ -145,7 +202,7 @@ def test_build_warehouse_equals_enrichment_and_audit(spark, tables):
     wh = _wh()
     built = _rows(loads.build_warehouse(spark, tables, wh))
     assert Counter(built) == Counter(_rows(jobs.enrich_events(spark, tables)))
-    audit = sorted(_rows(spark.read.parquet(f"{wh}/audit")))
+    audit = sorted(_rows(spark.read.parquet(f"{loads.latest_build(spark, wh)}/audit")))
     assert audit == sorted(_rows(jobs.dedup_audit(spark, tables)))
     rebuilt = _rows(loads.build_warehouse(spark, tables, wh))
     assert Counter(rebuilt) == Counter(built)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartograph.functions import csvline
 from cartograph.functions.cleaning import money_sum
-from cartograph.plans.loads import merge_new_events, read_event_table
+from cartograph.plans.loads import add_new_rows, read_event_table
 from cartograph.schemas import EVENT_SCHEMA
 from cartograph.session import run_folder
 
@@ -16,8 +16,9 @@ def test_an_event_without_a_time_is_stored_once_over_two_loads(spark):
     table = f"{run_folder(spark, 'test')}/events"
     rows = [(None, "purchase", 1, 2.0, 3, "s"), (dt.datetime(2023, 1, 1), "view", 1, None, 3, "s")]
     events = spark.createDataFrame(rows, EVENT_SCHEMA)
-    assert merge_new_events(spark, events, table, "first") == 2
-    assert merge_new_events(spark, events, table, "second") == 0
+    assert add_new_rows(events, "event_time", table, "first").count() == 2
+    assert add_new_rows(events, "event_time", table, "second").count() == 0
+    assert add_new_rows(events, "event_time", table, "first").count() == 2
     assert read_event_table(spark, table).count() == 2
 
 
