@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartograph.llm.encoding import default_tokenizer, encoder
+from cartograph.plans.common import store_in_run
 from cartograph.sources.tables import read_table
 
 _BLOCK = 1024  # lengths per partial running sum
@@ -68,4 +69,5 @@ def length_budget(lengths: DataFrame) -> DataFrame:
 
 def token_length_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals, quantiles and truncated totals of the documents table for every context limit."""
-    return length_budget(token_lengths(read_table(spark, tables_dir, "documents")))
+    lengths = token_lengths(read_table(spark, tables_dir, "documents"))
+    return length_budget(store_in_run(spark, lengths, "token-counts", "lengths"))
