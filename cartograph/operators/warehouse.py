@@ -112,13 +112,15 @@ def unmatched_products(events: DataFrame, raw_items: DataFrame) -> DataFrame:
     """Products referenced by events that have no catalogue row, with event and user counts.
 
     A left anti join against the catalogue's product ids; a null product never
-    matches and forms one row.
+    matches and forms one row.  Events are counted per product and user first,
+    so a hot product reaches the join as one row per user.
     """
     known = raw_items.select(F.col("product_id").cast("bigint").alias("product_id")).where(
-        F.col("product_id").isNotNull()).distinct()
-    return (events.join(known, on="product_id", how="left_anti")
+        F.col("product_id").isNotNull())
+    return (events.groupBy("product_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(known, on="product_id", how="left_anti")
             .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
+            .agg(F.sum("n").alias("events"), F.count("user_id").alias("users")))
 
 
 def source_file_profile(raw: DataFrame) -> DataFrame:

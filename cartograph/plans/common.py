@@ -25,8 +25,12 @@ def purchase_rows_with_repeats(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consolidated catalogue, one row per product."""
-    return consolidate_items(catalog_rows(spark, tables_dir))
+    """The consolidated catalogue, one row per product.
+
+    It is stored first: Spark splits a hot product's rows over several tasks only if
+    the catalogue is not aggregated in the stage that joins it.
+    """
+    return store_in_run(spark, consolidate_items(catalog_rows(spark, tables_dir)), "catalog", "items")
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

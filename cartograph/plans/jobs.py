@@ -33,7 +33,7 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog(spark, tables_dir)
+    return W.consolidate_items(catalog_rows(spark, tables_dir))
 
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
