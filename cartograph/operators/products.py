@@ -37,6 +37,27 @@ def product_event_funnel(events: DataFrame) -> DataFrame:
         F.count_if(t.isNull() | ~t.isin("view", "cart", "remove_from_cart", PURCHASE)).alias("other_events"))
 
 
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """user_session, product_id, user_id, cart_time, price of products left in a session's cart.
+
+    A product is left if nobody removed or bought it in the session at or after
+    the last time it went into the cart.  Of several cart events at that time,
+    the greatest price and the smallest user count.  Repeated events change nothing.
+    """
+    t, when = F.col("event_type"), F.col("event_time")
+    in_cart = t == "cart"
+    last = (events.where(when.isNotNull() & F.col("product_id").isNotNull() & F.col("user_session").isNotNull()
+                         & t.isin("cart", "remove_from_cart", PURCHASE))
+            .groupBy("user_session", "product_id").agg(
+                F.max(F.when(in_cart, F.struct("event_time", "price"))).alias("cart"),
+                F.max(F.when(in_cart, F.struct("event_time", F.bitwise_not("user_id").alias("user")))).alias("shopper"),
+                F.max(F.when(~in_cart, when)).alias("gone")))
+    left = F.col("gone").isNull() | (F.col("gone") < F.col("cart.event_time"))
+    return last.where(F.col("cart").isNotNull() & left).select(
+        "user_session", "product_id", F.bitwise_not("shopper.user").alias("user_id"),
+        F.col("cart.event_time").alias("cart_time"), F.col("cart.price").alias("price"))
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     """Per non-null session: smallest user, events, purchases, purchase spend, time span in seconds."""
     is_purchase = F.col("event_type") == F.lit(PURCHASE)

@@ -10,6 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.functions.calendar import ntz_literal
+from cartograph.operators import cohorts
 from cartograph.operators import customers as C
 from cartograph.operators import distributions as D
 from cartograph.operators import products as P
@@ -235,9 +237,28 @@ def segment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.segment_share(segmented(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(purchase_rows_with_repeats(spark, tables_dir))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str, from_time: dt.datetime = dt.datetime(2022, 12, 31),
+                      to_time: dt.datetime = dt.datetime(2023, 2, 28)) -> DataFrame:
+    """Moves between segments from one time to a later one, each judged by the purchases up to then."""
+    def segments_at(time: dt.datetime) -> DataFrame:
+        known = purchase_rows(spark, tables_dir).where(F.col("event_time") <= ntz_literal(time))
+        prof = store_in_run(spark, C.customer_profile(known, time), "segment_migration", "profile")
+        return S.assign_segments(prof).select("user_id", "segment")
+
+    return cohorts.segment_migration(segments_at(from_time), segments_at(to_time))
+
+
 # Products, brands, categories and sessions
 
 
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.abandoned_carts(W.clean_events(shop_events(spark, tables_dir)))
+
+
 def _enriched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.enrich_events(purchase_rows(spark, tables_dir), catalog(spark, tables_dir))
 

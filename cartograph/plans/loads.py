@@ -32,6 +32,7 @@ from cartograph.operators import warehouse as W
 from cartograph.schemas import EVENT_COLUMNS, EVENT_LOG_SCHEMA, EVENT_SCHEMA, ITEM_COLUMNS, ITEM_SCHEMA
 from cartograph.session import run_folder
 from cartograph.sources import landing as L
+from cartograph.sources.csv_folder import csv_lines
 from cartograph.sources.tables import catalog_rows, landing_lines, shop_events
 
 INITIAL = "000000"  # the load that holds the tables stored before any file landed
@@ -333,11 +334,36 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     until the next is complete.
     """
     wh = _wh(spark, warehouse_dir, "build_warehouse")
-    build = f"{len(loads_with(spark, wh, BUILT)) + 1:06d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{wh}/builds/{build}"
-    raw_ev = by_position(shop_events(spark, tables_dir), EVENT_COLUMNS)
-    raw_it = by_position(catalog_rows(spark, tables_dir), ITEM_COLUMNS)
+    return _store_build(by_position(shop_events(spark, tables_dir), EVENT_COLUMNS),
+                        by_position(catalog_rows(spark, tables_dir), ITEM_COLUMNS), wh, _new_build(spark, wh))
 
+
+def load_csv_folders(spark: SparkSession, events_dir: str, items_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the warehouse from a folder of event CSV files and a folder of catalogue CSV files.
+
+    Lines are judged like those of landed files; bad ones are kept in the
+    build's quarantine with their file name.  Running it again makes a new
+    build from the files that are there then, so nothing is added twice.
+    """
+    wh = _wh(spark, warehouse_dir, "load_csv_folders")
+    build = _new_build(spark, wh)
+    staged = {}
+    for folder, path in ((L.EVENT_FOLDER, events_dir), (L.ITEM_FOLDER, items_dir)):
+        judged = _JUDGES[folder](csv_lines(spark, path, folder))
+        judged.write.partitionBy("kind").parquet(f"{wh}/builds/{build}/staging/{folder}")
+        staged[folder] = spark.read.schema(judged.schema).parquet(f"{wh}/builds/{build}/staging/{folder}")
+        L.bad_lines(staged[folder]).write.parquet(f"{wh}/builds/{build}/quarantine/{folder}")
+    return _store_build(L.good_events(staged[L.EVENT_FOLDER]).select(*EVENT_COLUMNS),
+                        L.good_items(staged[L.ITEM_FOLDER]).select(*ITEM_COLUMNS), wh, build)
+
+
+def _new_build(spark: SparkSession, wh: str) -> str:
+    return f"{len(loads_with(spark, wh, BUILT)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def _store_build(raw_ev: DataFrame, raw_it: DataFrame, wh: str, build: str) -> DataFrame:
+    """Clean and store events, items and audit as ``build``; returns the enriched events."""
+    spark, folder = raw_ev.sparkSession, f"{wh}/builds/{build}"
     W.consolidate_items(raw_it).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     enriched = W.enrich_events(W.dedup_events(raw_ev), items).withColumn(
