@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.documents import KEY, keyed_texts
+from cartograph.llm.key_filter import key_filter, maybe
 from cartograph.llm.word_arrays import Texts, mix, prefix_sums, span_hashes, text_blocks
 from cartograph.plans.common import store_in_run
 from cartograph.sources.tables import read_table
@@ -75,6 +76,11 @@ def repeated_chunks(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
               .where("n > 1").select("hash", "first.*"))
     firsts = store_in_run(spark, firsts, "line-chunks", "firsts")
     wanted = firsts.groupBy(*KEY).agg(F.collect_set(F.struct("hash", "start", "size")).alias("spans"))
+    owners = key_filter(firsts, "key_a")
+
+    def owning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe(owners.value, batch.column(0).to_numpy())))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +90,9 @@ def repeated_chunks(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["hash", "expected"])
 
-    expected = (docs.join(wanted, KEY).select("text", "spans").mapInArrow(read, "hash long, expected binary")
+    # Only texts that hold a first occurrence are shuffled.
+    texts = docs.select(*KEY, "text").mapInArrow(owning, "key_a long, key_b long, text string")
+    expected = (texts.join(wanted, KEY).select("text", "spans").mapInArrow(read, "hash long, expected binary")
                 .dropDuplicates(["hash"]))
     known = store_in_run(spark, firsts.withColumnsRenamed({c: f"first_{c}" for c in [*_PLACE, "size"]})
                          .join(expected, "hash"), "line-chunks", "expected")
