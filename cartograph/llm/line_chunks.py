@@ -1,14 +1,15 @@
 """Removing passages of lines that occur more than once in a corpus.
 
-A document's lines are cut into chunks where a rolling hash over the last two line hashes hits a fixed
-pattern.  The cuts depend on the lines alone, so a passage is cut alike wherever it stands and lines
-added before it do not shift them.  Chunks of several lines that occur again, in any document, are
-compared byte by byte with their first occurrence and removed everywhere else.
+A passage is one long line or two lines and more.  Any such passage is made up of long lines and of
+neighbouring lines of which at least one is short, so these are the pieces that are compared, by
+128-bit cryptographic digests.  Every piece that occurs before is removed, which takes out each shared
+passage from its first line to its last, whatever stands around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,92 +17,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.documents import KEY, keyed_texts
-from cartograph.llm.key_filter import key_filter, maybe
-from cartograph.llm.word_arrays import Texts, mix, prefix_sums, span_hashes, text_blocks
+from cartograph.llm.word_arrays import Texts, text_blocks
 from cartograph.plans.common import store_in_run
 from cartograph.sources.tables import read_table
 
-CUT_EVERY = 3  # a cut after one line in three on average
+LONG_LINE = 100  # bytes from which a line is a passage by itself; a line of more than 50 words has them
 _NEWLINE = 10
-_CHUNKS = "key_a long, key_b long, doc_id long, hash long, start long, size long"
+_SPACE = 32
+_PIECES = "key_a long, key_b long, doc_id long, digest binary, start long, size long"
 _PLACE = ["doc_id", *KEY, "start"]
 
 
-def chunk_spans(texts: Texts, cut_every: int = CUT_EVERY) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end, hash) of the chunks of two lines or more; a chunk includes its last newline."""
+def piece_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of long lines and of neighbouring lines that are not both long.
+
+    A piece includes its last newline.  Blank lines are no lines of a passage, but go with the two lines
+    that they stand between.
+    """
     data = texts.data
-    breaks = np.flatnonzero(data == _NEWLINE) + 1
-    bounds = np.unique(np.concatenate([texts.offsets, breaks]))
+    bounds = np.unique(np.concatenate([texts.offsets, np.flatnonzero(data == _NEWLINE) + 1]))
     start, end = bounds[:-1], bounds[1:]
     if not len(start):
         none = np.zeros(0, np.int64)
-        return none, none, none, np.zeros(0, np.uint64)
+        return none, none, none
+    filled = np.add.reduceat(data > _SPACE, start, dtype=np.int64) > 0
+    start, end = start[filled], end[filled]
     row = np.searchsorted(texts.offsets, start, "right") - 1
-    sums = prefix_sums(data)
-    # A last line without a newline is the same line.
-    line = span_hashes(sums, start, end - (data[end - 1] == _NEWLINE))
-    rolled = line.copy()
-    rolled[1:] += np.where(row[1:] == row[:-1], line[:-1], np.uint64(0)) * np.uint64(0x9E3779B97F4A7C15)
-    cut = (mix(rolled) % np.uint64(cut_every) == 0) | np.append(row[1:] != row[:-1], True)
-    last = np.flatnonzero(cut)
-    first = np.append(0, last[:-1] + 1)
-    several = last > first
-    first, last = first[several], last[several]
-    begin, stop = start[first], end[last] - (data[end[last] - 1] == _NEWLINE)
-    return row[first], begin, end[last], span_hashes(sums, begin, stop)
-
-
-def _chunk_rows(docs: DataFrame, cut_every: int) -> DataFrame:
+    long = end - start - (data[end - 1] == _NEWLINE) >= LONG_LINE
+    alone = np.flatnonzero(long)
+    pair = np.flatnonzero((row[1:] == row[:-1]) & ~(long[1:] & long[:-1]))
+    first, last = np.append(alone, pair), np.append(alone, pair + 1)
+    return row[first], start[first], end[last]
+
+
+def _piece_rows(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(3)):
-                row, start, end, value = chunk_spans(block, cut_every)
+                row, start, end = piece_spans(block)
+                # A last line without a newline is the same line.
+                stop = end - (block.data[end - 1] == _NEWLINE)
+                data = memoryview(block.data)
+                digests = [blake2b(data[a:b], digest_size=16).digest()
+                           for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
                 keys = [batch.column(i).take(pa.array(row + block.first)) for i in range(3)]
-                begin = start - block.offsets[row]
                 yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(value.view(np.int64)), pa.array(begin), pa.array(end - start)],
-                    names=[c.split()[0] for c in _CHUNKS.split(", ")])
+                    [*keys, pa.array(digests, pa.binary()), pa.array(start - block.offsets[row]), pa.array(end - start)],
+                    names=[c.split()[0] for c in _PIECES.split(", ")])
 
-    return docs.select(*KEY, "doc_id", "text").mapInArrow(cut, _CHUNKS)
+    return docs.select(*KEY, "doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def repeated_chunks(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
-    """Occurrences of chunks whose hash occurs before them, each with the bytes of the first one.
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """(key_a, key_b, start, size) of pieces that occur before; ``docs`` is what ``keyed_texts`` returns.
 
-    Columns: key_a, key_b, start, size, expected.  ``docs`` is what ``keyed_texts`` returns.
+    A piece that overlaps its own first occurrence does not repeat it.
     """
     spark = docs.sparkSession
-    chunks = store_in_run(spark, _chunk_rows(docs, cut_every), "line-chunks", "chunks")
-    firsts = (chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_PLACE, "size")).alias("first"))
-              .where("n > 1").select("hash", "first.*"))
+    pieces = store_in_run(spark, _piece_rows(docs), "line-chunks", "pieces")
+    firsts = (pieces.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_PLACE, "size")).alias("first"))
+              .where("n > 1").select("digest", *[F.col(f"first.{c}").alias(f"first_{c}") for c in [*KEY, "start", "size"]]))
     firsts = store_in_run(spark, firsts, "line-chunks", "firsts")
-    wanted = firsts.groupBy(*KEY).agg(F.collect_set(F.struct("hash", "start", "size")).alias("spans"))
-    owners = key_filter(firsts, "key_a")
-
-    def owning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(maybe(owners.value, batch.column(0).to_numpy())))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, spans in zip(batch.column(0), batch.column(1), strict=True):
-                data = text.as_py().encode()
-                found = {s["hash"]: data[s["start"]:s["start"] + s["size"]] for s in spans.as_py()}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["hash", "expected"])
-
-    # Only texts that hold a first occurrence are shuffled.
-    texts = docs.select(*KEY, "text").mapInArrow(owning, "key_a long, key_b long, text string")
-    expected = (texts.join(wanted, KEY).select("text", "spans").mapInArrow(read, "hash long, expected binary")
-                .dropDuplicates(["hash"]))
-    known = store_in_run(spark, firsts.withColumnsRenamed({c: f"first_{c}" for c in [*_PLACE, "size"]})
-                         .join(expected, "hash"), "line-chunks", "expected")
-    is_first = (F.col("key_a") == F.col("first_key_a")) & (F.col("key_b") == F.col("first_key_b")) & (
-        F.col("start") == F.col("first_start"))
-    return chunks.join(known, "hash").where(~is_first).select(*KEY, "start", "size", "expected")
+    in_first = (F.col("key_a") == F.col("first_key_a")) & (F.col("key_b") == F.col("first_key_b")) & (
+        F.col("start") < F.col("first_start") + F.col("first_size"))
+    return pieces.join(firsts, "digest").where(~in_first).select(*KEY, "start", "size")
 
 
-def remove_repeated_lines(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_lines, n_removed) per row of ``docs`` with repeated passages cut out.
 
     The first occurrence of a passage (smallest doc_id, nulls first, then position) stays.  ``n_lines``
@@ -109,8 +91,7 @@ def remove_repeated_lines(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFr
     has no lines.  Rows that repeat both id and text are decided alike.
     """
     keyed = keyed_texts(docs)
-    spans = (repeated_chunks(keyed, cut_every).groupBy(*KEY, "start", "size").agg(F.first("expected").alias("expected"))
-             .groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "expected")).alias("spans")))
+    spans = repeated_pieces(keyed).groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +100,12 @@ def remove_repeated_lines(docs: DataFrame, cut_every: int = CUT_EVERY) -> DataFr
                 data = text.as_py().encode()
                 lines.append(data.count(b"\n") + (data[-1:] not in (b"", b"\n")))
                 kept, at, gone = [], 0, 0
-                for span in sorted(spans_here.as_py() or [], key=lambda s: s["start"]):
-                    start, end = span["start"], span["start"] + span["size"]
-                    passage = data[start:end]
-                    if passage.removesuffix(b"\n") == span["expected"].removesuffix(b"\n"):
-                        kept.append(data[at:start])
-                        at = end
+                for start, size in sorted((s["start"], s["size"]) for s in spans_here.as_py() or []):
+                    if start + size > at:
+                        kept.append(data[at:max(start, at)])
+                        passage = data[max(start, at):start + size]
                         gone += passage.count(b"\n") + (not passage.endswith(b"\n"))
+                        at = start + size
                 kept.append(data[at:])
                 texts.append(b"".join(kept).decode())
                 removed.append(gone)

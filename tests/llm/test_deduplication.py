@@ -103,7 +103,23 @@ def test_repeated_lines_are_removed_after_their_first_occurrence(spark):
         kept = iter(lines)
         assert all(line in kept for line in found[i].text.split("\n") if line)
     assert found[len(ODD)].text == texts[len(ODD)]
-    assert found[len(ODD) + 1].n_removed >= 6 and found[len(ODD) + 2].n_removed >= 6
+    assert (found[len(ODD) + 1].n_removed, found[len(ODD) + 1].text) == (12, "one\ntwo\n")
+    assert (found[len(ODD) + 2].n_removed, found[len(ODD) + 2].text) == (12, "")
+
+
+@pytest.mark.parametrize("passage", [[60], [5, 5], [60, 5], [5, 60, 60], [5, 5, 5]])
+def test_short_passages_between_different_lines_are_removed_whole(spark, passage):
+    shared = "\n".join(sentence(200 + i, n) for i, n in enumerate(passage))
+    texts = [f"{sentence(300 + i, 9)}\n{shared}\n{sentence(400 + i, 9)}" for i in range(8)]
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0)} | {
+        i: (f"{sentence(300 + i, 9)}\n{sentence(400 + i, 9)}", len(passage)) for i in range(1, 8)}
+
+
+def test_a_single_short_line_and_the_first_copy_of_a_passage_stay(spark):
+    texts = ["a\nb\na\nb\na\nb", "x\nb\ny", "x\n\n\nz", "x\n\n\nw"]
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: "a\nb\n", 1: texts[1], 2: texts[2], 3: texts[3]}
 
 
 @pytest.mark.parametrize("run", [repeated_spans.remove_repeats, near_duplicates.near_duplicate_groups,
