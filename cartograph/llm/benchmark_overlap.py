@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Word trigrams of the items that are rare in the corpus are seeds.  Documents that hold seeds of an item
-are aligned with it word by word (Smith-Waterman) around the place where most seeds agree, and the score
-is the share of the item's words that the best local alignment recovers.
+Word trigrams of the items are seeds.  Documents that hold seeds of an item, however common, are aligned
+with it word by word (Smith-Waterman) around the place where most seeds agree, and the score is the share
+of the item's words that the best local alignment recovers.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.llm.documents import KEY, keyed_texts
@@ -23,7 +23,6 @@ SEED_WORDS = 3
 THRESHOLD = 0.5
 MIN_WORDS = 8
 _FILTER_BITS = 22
-_RARE_FACTOR = 8
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
@@ -97,9 +96,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
                   min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, item_id, score) of documents that hold at least ``threshold`` of an item.
 
-    A seed is rare if no more than ``_RARE_FACTOR`` times as many documents hold it as hold the item's
-    median seed, so phrases of everyday language drop out but an item copied into any number of
-    documents keeps its seeds.  Items of fewer than ``min_words`` words are too short to tell from
+    Items of fewer than ``min_words`` words are too short to tell from
     ordinary text and match nothing, as do null and empty texts.  Repeated rows are reported once.
     """
     spark = docs.sparkSession
@@ -107,14 +104,9 @@ def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
                          "benchmark", "items")
     seeds = items.select("item_id", F.posexplode("seeds").alias("item_at", "seed"))
     hits = store_in_run(spark, seed_hits(keyed_texts(docs), seeds), "benchmark", "hits")
-    counts = hits.groupBy("seed").agg(F.approx_count_distinct("key_a").alias("n_docs"))
-    usual = F.percentile_approx("n_docs", 0.5).over(Window.partitionBy("item_id"))
-    rare = store_in_run(spark, seeds.join(counts, "seed").withColumn("usual", usual)
-                        .where(F.col("n_docs") <= _RARE_FACTOR * F.col("usual")).select("item_id", "item_at", "seed"),
-                        "benchmark", "seeds")
     # Seeds of a copy agree on where the item would begin, give or take insertions and deletions.
     begin = F.floor((F.col("at") - F.col("item_at")) / 16)
-    places = (hits.join(rare, "seed").groupBy(*KEY, "doc_id", "item_id", begin.alias("begin"))
+    places = (hits.join(seeds, "seed").groupBy(*KEY, "doc_id", "item_id", begin.alias("begin"))
               .agg(F.count_distinct("seed").alias("n")).groupBy(*KEY, "doc_id", "item_id")
               .agg(F.max(F.struct("n", "begin")).alias("top"), F.sum("n").alias("n_seeds"))
               .where("n_seeds > 1")

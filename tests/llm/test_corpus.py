@@ -94,6 +94,18 @@ def test_benchmark_copies_are_found_and_clean_documents_left(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(len(ODD), 1), (len(ODD) + 1, 1)]
 
 
+def _overlapping(spark, texts, *items):
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return sorted((r.doc_id, r.item_id) for r in benchmark_overlap.find_overlaps(documents(spark, texts), table).collect())
+
+
+def test_many_edited_copies_are_found_beside_an_exact_one(spark):
+    item = sentence(54, 38).split()
+    edited = " ".join("changed" if i % 3 == 0 and i < 21 else w for i, w in enumerate(item))
+    texts = [" ".join(item), *[f"{sentence(500 + i, 40)} {edited} {sentence(600 + i, 40)}" for i in range(12)]]
+    assert _overlapping(spark, texts, " ".join(item)) == [(i, 0) for i in range(13)]
+
+
 def test_line_model_learns_from_labels_and_scores_odd_texts(spark):
     good = [sentence(i, 30) + "\n" + sentence(i + 1000, 20) for i in range(150)]
     bad = [" ".join(w + "###" for w in sentence(i, 30).split()) for i in range(150)]
