@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, edited copies included.
 
 Word trigrams of the items are seeds.  Documents that hold seeds of an item, however common, are aligned
-with it word by word (Smith-Waterman) around the place where most seeds agree, and the score is the share
-of the item's words that the best local alignment recovers.
+with it word by word (Smith-Waterman) around every place that has seeds, and the score is the share of the
+item's words that the best local alignment recovers.
 """
 
 from __future__ import annotations
@@ -24,24 +24,51 @@ THRESHOLD = 0.5
 MIN_WORDS = 8
 _FILTER_BITS = 22
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+_TOGETHER = 256  # pairs aligned at once
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> int:
-    """Best local alignment score of two word sequences with linear gaps.
+def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    """Best local alignment score of each item with its passage, word by word with linear gaps.
 
-    A row of the table is filled at once: gaps within the row are a running maximum.
+    A row of every pair's table is filled at once: gaps within the row are a running maximum.
     """
-    slope = np.arange(len(passage) + 1, dtype=np.int32) * -_GAP
-    above = np.zeros(len(passage) + 1, dtype=np.int32)
-    best = 0
-    for word in item:
-        row = np.zeros_like(above)
-        row[1:] = np.maximum(above[:-1] + np.where(passage == word, _MATCH, _MISMATCH), above[1:] + _GAP)
-        above = np.maximum(np.maximum.accumulate(np.maximum(row, 0) + slope) - slope, 0)
-        best = max(best, int(above.max()))
+    best = np.zeros(len(items), dtype=np.int32)
+    order = np.argsort([len(p) for p in passages], kind="stable")
+    for some in (order[i:i + _TOGETHER] for i in range(0, len(order), _TOGETHER)):
+        width, height = (max(len(texts[i]) for i in some) for texts in (passages, items))
+        passage, item = np.zeros((len(some), width), np.int64), np.zeros((len(some), height), np.int64)
+        for at, i in enumerate(some):
+            passage[at, :len(passages[i])] = passages[i]
+            item[at, :len(items[i])] = items[i]
+        in_passage = np.arange(width) < np.array([len(passages[i]) for i in some])[:, None]
+        in_item = np.arange(height) < np.array([len(items[i]) for i in some])[:, None]
+        slope = np.arange(width + 1, dtype=np.int32) * -_GAP
+        above = np.zeros((len(some), width + 1), dtype=np.int32)
+        top = np.zeros(len(some), dtype=np.int32)
+        for k in range(height):
+            same = (passage == item[:, k:k + 1]) & in_passage & in_item[:, k:k + 1]
+            row = np.zeros_like(above)
+            row[:, 1:] = np.maximum(above[:, :-1] + np.where(same, np.int32(_MATCH), np.int32(_MISMATCH)), above[:, 1:] + _GAP)
+            above = np.maximum(np.maximum.accumulate(np.maximum(row, 0) + slope, axis=1) - slope, 0)
+            top = np.maximum(top, above.max(axis=1))
+        best[some] = top
     return best
 
 
+def places(begins: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of the passages to align with an item of ``size`` words.
+
+    ``begins`` are the words where the item would begin by each seed.  Neighbouring ones share a passage.
+    A copy that scores half or more has at most ``size`` words added, so it fits into its passage.
+    """
+    begins = sorted(begins)
+    first = 0
+    for i in range(1, len(begins) + 1):
+        if i == len(begins) or begins[i] - begins[first] > size:
+            yield max(begins[first] - size, 0), begins[i - 1] + 2 * size
+            first = i
+
+
 def _item_words(items: DataFrame) -> DataFrame:
     """(item_id, words, seeds): hashes of an item's words and of its runs of ``SEED_WORDS`` words."""
 
@@ -104,19 +131,15 @@ def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
                          "benchmark", "items")
     seeds = items.select("item_id", F.posexplode("seeds").alias("item_at", "seed"))
     hits = store_in_run(spark, seed_hits(keyed_texts(docs), seeds), "benchmark", "hits")
-    # Seeds of a copy agree on where the item would begin, give or take insertions and deletions.
-    begin = F.floor((F.col("at") - F.col("item_at")) / 16)
-    places = (hits.join(seeds, "seed").groupBy(*KEY, "doc_id", "item_id", begin.alias("begin"))
-              .agg(F.count_distinct("seed").alias("n")).groupBy(*KEY, "doc_id", "item_id")
-              .agg(F.max(F.struct("n", "begin")).alias("top"), F.sum("n").alias("n_seeds"))
-              .where("n_seeds > 1")
-              .select(*KEY, "item_id", (F.col("top.begin") * 16).alias("begin")))
-    pairs = places.join(items.select("item_id", "words"), "item_id").groupBy(*KEY).agg(
-        F.collect_list(F.struct("item_id", "begin", "words")).alias("items"))
+    begins = (hits.join(seeds, "seed").groupBy(*KEY, "item_id")
+              .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("begins"), F.count(F.lit(1)).alias("n_seeds"))
+              .where("n_seeds > 1").drop("n_seeds"))
+    pairs = begins.join(items.select("item_id", "words"), "item_id").groupBy(*KEY).agg(
+        F.collect_list(F.struct("item_id", "begins", "words")).alias("items"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found_items, scores = [], [], []
+            ids, found_items, queries, passages = [], [], [], []
             for block in text_blocks(batch.column(1)):
                 found = words(block)
                 ends = np.searchsorted(found.row, np.arange(block.rows + 1))
@@ -124,11 +147,12 @@ def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
                     text = found.hash[ends[r]:ends[r + 1]].view(np.int64)
                     for item in batch.column(2)[block.first + r].as_py():
                         query = np.array(item["words"], dtype=np.int64)
-                        margin = 16 + len(query) // 2
-                        passage = text[max(item["begin"] - margin, 0):item["begin"] + 16 + len(query) + margin]
-                        ids.append(batch.column(0)[block.first + r].as_py())
-                        found_items.append(item["item_id"])
-                        scores.append(align(query, passage) / (_MATCH * len(query)))
+                        for start, end in places(item["begins"], len(query)):
+                            ids.append(batch.column(0)[block.first + r].as_py())
+                            found_items.append(item["item_id"])
+                            queries.append(query)
+                            passages.append(text[start:end])
+            scores = align(queries, passages) / (_MATCH * np.array([len(q) for q in queries]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(found_items, pa.int64()), pa.array(scores, pa.float64())],
                 names=["doc_id", "item_id", "score"])

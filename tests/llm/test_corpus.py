@@ -106,6 +106,14 @@ def test_many_edited_copies_are_found_beside_an_exact_one(spark):
     assert _overlapping(spark, texts, " ".join(item)) == [(i, 0) for i in range(13)]
 
 
+def test_an_edited_copy_is_found_beside_a_longer_exact_quote(spark):
+    item = sentence(55, 38).split()
+    edited = " ".join("changed" if i % 4 == 3 else w for i, w in enumerate(item))
+    quote = " ".join(item[:15])
+    texts = [f"{quote} {sentence(56, 300)} {edited} {sentence(57, 50)}", f"{quote} {sentence(58, 300)}"]
+    assert _overlapping(spark, texts, " ".join(item)) == [(0, 0)]
+
+
 def test_line_model_learns_from_labels_and_scores_odd_texts(spark):
     good = [sentence(i, 30) + "\n" + sentence(i + 1000, 20) for i in range(150)]
     bad = [" ".join(w + "###" for w in sentence(i, 30).split()) for i in range(150)]
