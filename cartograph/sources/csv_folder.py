@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.session import run_folder
+
+_BEFORE, _AFTER = "file", "-"  # around the name of a copied file
 
 def _number_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``line_no``: 1 where the block at the start of a file begins, else null.
@@ -28,17 +31,44 @@ def _number_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                          names=["file_name", "line_no", "line", "arrived_at"])
 
 
+def _copy_skipped_files(spark: SparkSession, path: str) -> str | None:
+    """Copy the files in ``path`` that Spark skips for their names to a new folder, under names that it reads."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop, skips = jvm.org.apache.hadoop.fs, jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
+    source = hadoop.Path(path).getFileSystem(conf)
+    skipped = [file for found in source.globStatus(hadoop.Path(path)) or [] for file in source.listStatus(found.getPath())
+               if file.isFile() and skips(file.getPath().getName())]
+    if not skipped:
+        return None
+    folder = run_folder(spark, "csv-files")
+    target = hadoop.Path(folder).getFileSystem(conf)
+    target.mkdirs(hadoop.Path(folder))
+    for file in skipped:
+        copy = hadoop.Path(f"{folder}/{_BEFORE}{file.getPath().getName()}{_AFTER}")
+        hadoop.FileUtil.copy(source, file.getPath(), target, copy, False, conf)
+        target.setTimes(copy, file.getModificationTime(), -1)
+    return folder
+
+
+def _read_lines(spark: SparkSession, path: str, file_name: Column) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path).select(
+        file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+
+
 def csv_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """The lines of all files in ``path``, shaped like landed lines of the kind ``folder``.
 
     Only a newline ends a line, also inside quotes.  Large files are split over
     tasks, so a file's header has line number 1 and the other lines have none.
-    As everywhere in Spark, files whose names begin with an underscore or a dot are not read.
+    Spark skips files whose names begin with an underscore or a dot, so these are read from copies.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+    # Spark gives names as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = _read_lines(spark, path, name)
+    if copies := _copy_skipped_files(spark, path):
+        original = F.substring(name, F.lit(len(_BEFORE) + 1), F.length(name) - len(_BEFORE + _AFTER))
+        lines = lines.union(_read_lines(spark, copies, original))
     numbered = lines.mapInArrow(_number_first_lines,
                                 "file_name string, line_no long, line string, arrived_at timestamp_ntz")
     return numbered.select(F.lit(folder).alias("folder"), "*")

@@ -48,3 +48,14 @@ def test_only_the_first_line_of_each_file_is_numbered(spark, tmp_path, split):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 903
     assert sorted((r.file_name, r.line) for r in rows if r.line_no == 1) == [(n, f"first {n}") for n in "abc"]
+
+
+@pytest.mark.parametrize("names", [["_a.csv", ".b.csv", "c.csv", "_d=1", "e f+%41ü.csv"], ["_a.csv", ".b c+%41ü.csv"]])
+def test_files_are_read_whatever_their_names(spark, tmp_path, names):
+    for name in names:
+        _write(tmp_path / "files", name, f"first {name}\nsecond {name}")
+    rows = csv_lines(spark, str(tmp_path / "files"), "customer").collect()
+    assert sorted((r.file_name, r.line_no or 2, r.line) for r in rows) == sorted(
+        (n, i, f"{word} {n}") for n in names for i, word in ((1, "first"), (2, "second")))
+    times = {r.file_name: r.arrived_at.timestamp() for r in rows}
+    assert times == {n: pytest.approx((tmp_path / "files" / n).stat().st_mtime, abs=1) for n in names}
