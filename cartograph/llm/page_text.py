@@ -1,8 +1,8 @@
 """Main text of web pages by consensus over each host's pages.
 
-Pages of one host share a template.  Every page votes for the container that holds most of its
-running text, named by its path of tags and classes with digits generalised.  The host's winning path
-then decides what is extracted from all of its pages; a page that lacks it falls back on its own.
+Pages of one host share a template.  Every page votes for the container that holds its running text
+and headings, named by its path of tags and classes with digits generalised.  The host's winning path
+then decides what is extracted from all of its pages; a page with text outside it falls back on its own.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ _BLOCK = frozenset("""address article aside blockquote body center dd details di
     tfoot th thead tr ul""".split())
 # Text stands directly in these; what holds them is the container.
 _LEAF = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt td th pre blockquote figcaption summary".split())
+_HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 _UNWANTED_TAG = frozenset("head nav footer aside form button select dialog menu".split()) | _RAW
 _UNWANTED_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
@@ -38,11 +39,12 @@ _UNWANTED_WORD = frozenset("""ad ads advert adverts advertisement advertising ba
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}}
 _LIST = frozenset("ul ol dl table".split())
-_SHARE = 0.8
+_WHOLE = re.compile(r"(?:.*?/)(?:article|main)\b[^/]*")
+_SHARE = 0.8  # of a page's text, from which an article or main element is all of its main text
 
 
 class Block(NamedTuple):
-    """A stretch of text between block tags: its container's path, the text and how much of it is links."""
+    """A stretch of text between block tags: its container's path, the text and how much of it is links (none in headings)."""
 
     path: str
     text: str
@@ -83,9 +85,11 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         if text:
             holder = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in _BLOCK), 0)
+            heading = False
             while holder > 0 and stack[holder].tag in _LEAF:
+                heading |= stack[holder].tag in _HEADING
                 holder -= 1
-            blocks.append(Block(stack[holder].path, text, min(linked, len(text))))
+            blocks.append(Block(stack[holder].path, text, 0 if heading else min(linked, len(text))))
         linked = 0
 
     def take(text: str) -> None:
@@ -133,28 +137,48 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _weight(block: Block) -> int:
+    return max(len(block.text) - 2 * block.linked, 0) + 1
+
+
+def _is_under(block: Block, path: str) -> bool:
+    return block.path == path or block.path.startswith(f"{path}/")
+
+
+def _running(blocks: list[Block]) -> list[Block]:
+    """Blocks that are not mostly links; all of them on a page of links."""
+    return [b for b in blocks if 2 * b.linked < len(b.text)] or blocks
+
+
+def holds_main_text(blocks: list[Block], path: str) -> bool:
+    """Whether ``path`` holds all running text, or most of the text if it is an article or main element."""
+    if _WHOLE.fullmatch(path):
+        return sum(_weight(b) for b in blocks if _is_under(b, path)) >= _SHARE * sum(map(_weight, blocks))
+    return all(_is_under(b, path) for b in _running(blocks))
+
+
 def best_container(blocks: list[Block]) -> str | None:
-    """Path of the deepest container with most of the page's running text; None for a page without text.
+    """Path of the container of the page's main text; None for a page without text.
 
-    A block counts by its length less twice its linked part.  Inside an article or main element the
-    whole of that element is the container, so headings beside the paragraphs stay with them.
+    That is an article or main element with most of the text, else the smallest container that holds all
+    running text and headings.
     """
-    weights: Counter[str] = Counter()
-    for block in blocks:
-        weight = max(len(block.text) - 2 * block.linked, 0) + 1
-        parts = block.path.split("/")
-        for depth in range(1, len(parts) + 1):
-            weights["/".join(parts[:depth])] += weight
-    if not weights:
+    if not blocks:
         return None
-    best = max((p for p in weights if weights[p] >= _SHARE * weights[""]), key=lambda p: (p.count("/"), weights[p], p))
-    whole = re.match(r"(?:.*?/)(?:article|main)\b[^/]*", best)
-    return whole[0] if whole else best
-
-
-def text_under(blocks: list[Block], path: str | None) -> str:
+    wholes = sorted({found[0] for b in blocks if (found := _WHOLE.match(b.path))})
+    if whole := next((path for path in wholes if holds_main_text(blocks, path)), None):
+        return whole
+    shared = []
+    for parts in zip(*(b.path.split("/") for b in _running(blocks)), strict=False):
+        if len(set(parts)) > 1:
+            break
+        shared.append(parts[0])
+    return "/".join(shared)
+
+
+def text_under(blocks: list[Block], path: str) -> str:
     """Text of the blocks inside ``path``, one per line."""
-    return "\n".join(b.text for b in blocks if b.path == path or b.path.startswith(f"{path}/"))
+    return "\n".join(b.text for b in blocks if _is_under(b, path))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -187,8 +211,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, path in zip(batch.column(2), batch.column(3), strict=True):
-                blocks = page_blocks(html.as_py())
-                texts.append(path.as_py() and text_under(blocks, path.as_py()) or text_under(blocks, best_container(blocks)))
+                blocks, shared = page_blocks(html.as_py()), path.as_py()
+                if blocks and (shared is None or not holds_main_text(blocks, shared)):
+                    shared = best_container(blocks)
+                texts.append(text_under(blocks, shared) if blocks else "")
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 

@@ -143,3 +143,18 @@ def test_main_text_of_pages(spark):
     assert {texts[i] for i in range(5)} == {"Fish & chips\nOne two three.\nFour\na\nb"}
     assert (texts[5], texts[6], texts[7]) == ("", "Only this", "")
     assert all(r.n_chars == len(r.text) for r in found), json.dumps(texts)
+
+
+def test_pages_of_plain_containers_keep_headings_and_introductions(spark):
+    body = "".join(f"<p>{sentence(700 + i, 30)}</p>" for i in range(9))
+    text = "\n".join(sentence(700 + i, 30) for i in range(9))
+    menu = '<div class="top"><a href="/">Home</a> <a href="/b">Other</a></div>'
+    post = f'{menu}<div class="post"><h1><a href="/f">Fish</a></h1><div class="text">{body}</div></div>'
+    table = f'{menu}<div class="post"><div class="intro"><p>Short words first.</p></div><ul><li>{text}</li></ul></div>'
+    beside = f'{menu}<div class="post"><p>A little.</p></div><div class="more">{body}</div>'
+    rows = [(i, f"http://b.example.com/{i}", html) for i, html in enumerate([post, post, post, table, beside])]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[0] == texts[1] == texts[2] == f"Fish\n{text}"
+    assert texts[3] == "Short words first.\n" + " ".join(text.split())
+    assert texts[4].endswith(f"A little.\n{text}")
