@@ -119,11 +119,11 @@ def seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         find, "key_a long, key_b long, doc_id long, seed long, at long").join(seeds.select("seed").distinct(), "seed", "left_semi")
 
 
-def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
-                  min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, item_id, score) of documents that hold at least ``threshold`` of an item.
+def overlapping_rows(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
+                     min_words: int = MIN_WORDS) -> DataFrame:
+    """(key_a, key_b, doc_id, item_id, score) of rows that hold at least ``threshold`` of an item.
 
-    Items of fewer than ``min_words`` words are too short to tell from
+    The keys are those of ``row_key``.  Items of fewer than ``min_words`` words are too short to tell from
     ordinary text and match nothing, as do null and empty texts.  Repeated rows are reported once.
     """
     spark = docs.sparkSession
@@ -139,27 +139,36 @@ def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found_items, queries, passages = [], [], [], []
-            for block in text_blocks(batch.column(1)):
+            rows, found_items, queries, passages = [], [], [], []
+            for block in text_blocks(batch.column(3)):
                 found = words(block)
                 ends = np.searchsorted(found.row, np.arange(block.rows + 1))
                 for r in range(block.rows):
                     text = found.hash[ends[r]:ends[r + 1]].view(np.int64)
-                    for item in batch.column(2)[block.first + r].as_py():
+                    for item in batch.column(4)[block.first + r].as_py():
                         query = np.array(item["words"], dtype=np.int64)
                         for start, end in places(item["begins"], len(query)):
-                            ids.append(batch.column(0)[block.first + r].as_py())
+                            rows.append(block.first + r)
                             found_items.append(item["item_id"])
                             queries.append(query)
                             passages.append(text[start:end])
             scores = align(queries, passages) / (_MATCH * np.array([len(q) for q in queries]))
+            keys = [batch.column(i).take(pa.array(rows, pa.int64())) for i in range(3)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(found_items, pa.int64()), pa.array(scores, pa.float64())],
-                names=["doc_id", "item_id", "score"])
+                [*keys, pa.array(found_items, pa.int64()), pa.array(scores, pa.float64())],
+                names=[*KEY, "doc_id", "item_id", "score"])
 
-    scored = (keyed_texts(docs).join(pairs, KEY).select("doc_id", "text", "items")
-              .mapInArrow(score, "doc_id long, item_id long, score double"))
-    return scored.where(F.col("score") >= threshold).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    scored = (keyed_texts(docs).join(pairs, KEY).select(*KEY, "doc_id", "text", "items")
+              .mapInArrow(score, "key_a long, key_b long, doc_id long, item_id long, score double"))
+    return (scored.where(F.col("score") >= threshold).groupBy(*KEY, "doc_id", "item_id")
+            .agg(F.max("score").alias("score")))
+
+
+def find_overlaps(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
+                  min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, item_id, score) of the documents that ``overlapping_rows`` finds."""
+    return (overlapping_rows(docs, items, threshold, min_words).groupBy("doc_id", "item_id")
+            .agg(F.max("score").alias("score")))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ stage at most.  All stages but the last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartograph.llm import benchmark_overlap, line_quality, near_duplicates, source_mix, token_records
+from cartograph.llm.documents import KEY, row_key
 from cartograph.plans.common import store, store_in_run
 from cartograph.session import run_folder
 from cartograph.sources.tables import read_table
@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, edited copies included."""
-    found = benchmark_overlap.find_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
-    found = store_in_run(spark, found.select(F.col("doc_id").alias("found_id")).distinct(), "benchmark", "found")
-    return docs.join(found, docs.doc_id.eqNullSafe(found.found_id), "left_anti")
+    found = benchmark_overlap.overlapping_rows(docs, read_table(spark, tables_dir, "benchmark"))
+    found = store_in_run(spark, found.select(*KEY).distinct(), "benchmark", "found")
+    return docs.select("*", *row_key()).join(found, KEY, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartograph.llm import (
     benchmark_overlap,
     line_quality,
@@ -114,6 +115,15 @@ def test_an_edited_copy_is_found_beside_a_longer_exact_quote(spark):
     assert _overlapping(spark, texts, " ".join(item)) == [(0, 0)]
 
 
+def test_only_rows_that_hold_an_item_are_dropped(spark, tmp_path):
+    item = sentence(59, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [item, "clean", None, item, "also clean"], ids=[None, None, None, 7, 7])
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (None, None), (7, "also clean")}
+
+
 def test_line_model_learns_from_labels_and_scores_odd_texts(spark):
     good = [sentence(i, 30) + "\n" + sentence(i + 1000, 20) for i in range(150)]
     bad = [" ".join(w + "###" for w in sentence(i, 30).split()) for i in range(150)]
