@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Word trigrams of the items are seeds.  Documents that hold seeds of an item, however common, are aligned
+Word trigrams of the items are seeds, and word pairs of short items.  Documents that hold seeds of an item, however common, are aligned
 with it word by word (Smith-Waterman) around every place that has seeds, and the score is the share of the
 item's words that the best local alignment recovers.
 """
@@ -20,6 +20,8 @@ from cartograph.plans.common import store_in_run
 from cartograph.sources.tables import read_table
 
 SEED_WORDS = 3
+SHORT_SEED_WORDS = 2
+SHORT_ITEM = 25  # words; copies of shorter items can lose all their trigrams to edits
 THRESHOLD = 0.5
 MIN_WORDS = 8
 _FILTER_BITS = 22
@@ -59,29 +61,37 @@ def places(begins: list[int], size: int) -> Iterator[tuple[int, int]]:
     """(start, end) of the passages to align with an item of ``size`` words.
 
     ``begins`` are the words where the item would begin by each seed.  Neighbouring ones share a passage.
-    A copy that scores half or more has at most ``size`` words added, so it fits into its passage.
+    A copy that scores half or more has at most ``size`` words added, so it fits into its passage.  One of a
+    short item with words changed or left out keeps two word pairs at least, so a single pair is no place.
     """
     begins = sorted(begins)
     first = 0
     for i in range(1, len(begins) + 1):
         if i == len(begins) or begins[i] - begins[first] > size:
-            yield max(begins[first] - size, 0), begins[i - 1] + 2 * size
+            if i - first > 1 or size >= SHORT_ITEM:
+                yield max(begins[first] - size, 0), begins[i - 1] + 2 * size
             first = i
 
 
 def _item_words(items: DataFrame) -> DataFrame:
-    """(item_id, words, seeds): hashes of an item's words and of its runs of ``SEED_WORDS`` words."""
+    """(item_id, words, seeds): hashes of an item's words and of its runs of ``SEED_WORDS`` words.
+
+    Items of fewer than ``SHORT_ITEM`` words have runs of ``SHORT_SEED_WORDS`` words.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 found = words(block)
-                row, seeds = shingles(found, SEED_WORDS)
                 rows = range(block.rows)
+                own = [found.hash[found.row == r].view(np.int64) for r in rows]
+                runs = {size: shingles(found, size) for size in (SEED_WORDS, SHORT_SEED_WORDS)}
+                seeds = [runs[SHORT_SEED_WORDS if len(own[r]) < SHORT_ITEM else SEED_WORDS] for r in rows]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows),
-                     pa.array([found.hash[found.row == r].view(np.int64) for r in rows], pa.list_(pa.int64())),
-                     pa.array([seeds[row == r].view(np.int64) for r in rows], pa.list_(pa.int64()))],
+                     pa.array(own, pa.list_(pa.int64())),
+                     pa.array([seed[row == r].view(np.int64) for r, (row, seed) in zip(rows, seeds, strict=True)],
+                              pa.list_(pa.int64()))],
                     names=["item_id", "words", "seeds"])
 
     return items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
@@ -89,7 +99,7 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of seed hashes; a document's trigram that misses it is no seed."""
+    """A fixed-size bitmap of seed hashes; a document's run of words that misses it is no seed."""
     mask = (1 << _FILTER_BITS) - 1
     slots = seeds.select(F.col("seed").bitwiseAND(F.lit(mask)).alias("slot")).distinct().toPandas()["slot"]
     flags = np.zeros(1 << _FILTER_BITS, dtype=bool)
@@ -106,14 +116,15 @@ def seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(3)):
                 found = words(block)
-                row, seed = shingles(found, SEED_WORDS)
                 first = np.searchsorted(found.row, np.arange(block.rows))
-                inside = found.row[:len(found.row) - SEED_WORDS + 1] == found.row[SEED_WORDS - 1:] if len(row) else []
-                at = np.flatnonzero(inside) - first[row]
-                hit = np.flatnonzero(flags[seed & mask])
-                keys = [batch.column(i).take(pa.array(row[hit] + block.first)) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(seed[hit].view(np.int64)), pa.array(at[hit])],
-                                                 names=[*KEY, "doc_id", "seed", "at"])
+                for size in (SEED_WORDS, SHORT_SEED_WORDS):
+                    row, seed = shingles(found, size)
+                    inside = found.row[:len(found.row) - size + 1] == found.row[size - 1:] if len(row) else []
+                    at = np.flatnonzero(inside) - first[row]
+                    hit = np.flatnonzero(flags[seed & mask])
+                    keys = [batch.column(i).take(pa.array(row[hit] + block.first)) for i in range(3)]
+                    yield pa.RecordBatch.from_arrays([*keys, pa.array(seed[hit].view(np.int64)), pa.array(at[hit])],
+                                                     names=[*KEY, "doc_id", "seed", "at"])
 
     return docs.select(*KEY, "doc_id", "text").mapInArrow(
         find, "key_a long, key_b long, doc_id long, seed long, at long").join(seeds.select("seed").distinct(), "seed", "left_semi")
@@ -132,9 +143,9 @@ def overlapping_rows(docs: DataFrame, items: DataFrame, threshold: float = THRES
     seeds = items.select("item_id", F.posexplode("seeds").alias("item_at", "seed"))
     hits = store_in_run(spark, seed_hits(keyed_texts(docs), seeds), "benchmark", "hits")
     begins = (hits.join(seeds, "seed").groupBy(*KEY, "item_id")
-              .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("begins"), F.count(F.lit(1)).alias("n_seeds"))
-              .where("n_seeds > 1").drop("n_seeds"))
-    pairs = begins.join(items.select("item_id", "words"), "item_id").groupBy(*KEY).agg(
+              .agg(F.collect_list(F.col("at") - F.col("item_at")).alias("begins")))
+    pairs = begins.join(items.select("item_id", "words"), "item_id").where(
+        (F.size("begins") > 1) | (F.size("words") >= SHORT_ITEM)).groupBy(*KEY).agg(
         F.collect_list(F.struct("item_id", "begins", "words")).alias("items"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

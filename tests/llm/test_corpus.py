@@ -115,6 +115,14 @@ def test_an_edited_copy_is_found_beside_a_longer_exact_quote(spark):
     assert _overlapping(spark, texts, " ".join(item)) == [(0, 0)]
 
 
+def test_edited_copies_of_short_items_are_found(spark):
+    short, longer = sentence(60, 8).split(), sentence(61, 15).split()
+    copies = [" ".join("changed" if i in (2, 5) else w for i, w in enumerate(short)),
+              " ".join("changed" if i % 3 == 2 else w for i, w in enumerate(longer))]
+    texts = [f"{sentence(62 + i, 40)} {copy} {sentence(64 + i, 40)}" for i, copy in enumerate(copies)]
+    assert _overlapping(spark, texts, " ".join(short), " ".join(longer)) == [(0, 0), (1, 1)]
+
+
 def test_only_rows_that_hold_an_item_are_dropped(spark, tmp_path):
     item = sentence(59, 30)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
