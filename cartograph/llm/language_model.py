@@ -3,8 +3,8 @@
 The next word is predicted by factors: a group of classes, a class in the group, and the word in its
 class.  The first two are softmax choices among 16, with weights that depend on the words before; the last
 follows from the word's count.  The most frequent words are classes of their own, the others are
-classed by their ending.  The features of a place (the word before, the two before, and single words two
-and three places back) are hashed, with the choice at hand, into one table of weights.
+classed by their ending.  The features of a place (the word before, the two before, and the one two places
+back) are hashed, with the choice at hand, into one table of weights; rare words stand for their class there.
 
 Training goes through all documents to learn from, in rounds.  In a round each task moves a copy of the weights
 along the gradients of its own documents; Spark adds the copies up, each row of weights counting as much
@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartograph.llm.coded_words import BLOCK_BYTES, byte_table, code_words, read_bytes
+from cartograph.llm.batches import small_batches
+from cartograph.llm.coded_words import byte_table, code_words, read_bytes
 from cartograph.llm.documents import KEY, row_key
 from cartograph.llm.word_arrays import mix
 from cartograph.plans.common import store
@@ -34,13 +35,15 @@ WAYS = 16  # groups of classes, and classes in a group
 CLASSES = WAYS * WAYS
 SINGLE = 160  # classes that hold one frequent word each, the end of a text among them
 ROWS = 1 << 16  # rows of weights that features are hashed to
+RARE = 50  # words with fewer occurrences in the texts learned from are features by their class only
 ROUNDS = 2
 TASK_TOKENS = 4_000_000  # a task that trains has about so many tokens, whatever the size of the corpus
+BLOCK_BYTES = 10 << 20  # of texts that are coded together; larger blocks repeat fewer words
 _RATE = 0.1
 _STEP = 4096  # tokens of a gradient step
 _WHITE = " \t\n\v\f\r"
 _BREAK = ord("\n")
-_SALTS = np.array([i * 0x9E3779B97F4A7C15 % (1 << 64) for i in range(1, 5)], np.uint64)
+_SALTS = np.array([i * 0x9E3779B97F4A7C15 % (1 << 64) for i in range(1, 4)], np.uint64)
 _CHOICES = np.array([i * 0xD1B54A32D192ED03 % (1 << 64) | 1 for i in range(1, WAYS + 2)], np.uint64)
 _PIECE = 1 << 10  # rows of weights in one record on the way to the driver
 _BLOCKS = "block long, key_a array<long>, key_b array<long>, learn array<boolean>, codes binary, names array<string>, counts array<long>"
@@ -67,9 +70,9 @@ def _parts(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int, np.nd
     """(first row, next row, bytes, complete) of blocks of texts; a very long text comes in several parts."""
     data = read_bytes(texts, table)
     starts = np.append(np.flatnonzero(data == _BREAK), len(data))
-    row = 0
+    row, even = 0, len(data) // -(-len(data) // BLOCK_BYTES) + 1 if len(data) else 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(starts, starts[row] + BLOCK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(starts, starts[row] + even, "right")) - 1)
         part = data[starts[row]:starts[stop]]
         while len(part) > 2 * BLOCK_BYTES:
             blank = np.flatnonzero(part[BLOCK_BYTES:] == ord(" "))
@@ -101,7 +104,7 @@ def coded_texts(docs: DataFrame) -> DataFrame:
                 names = pa.concat_arrays([pa.array([""]), names])
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block]), _one_list(key_a), _one_list(key_b), _one_list(learn),
-                    pa.array([codes.tobytes()]), _one_list(names),
+                    pa.array([_pack(codes)]), _one_list(names),
                     _one_list(pa.array(np.bincount(used, minlength=len(names))))],
                     names=["block", *KEY, "learn", "codes", "names", "counts"])
                 block += 1
@@ -109,6 +112,16 @@ def coded_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*KEY, "learn", F.col("text").cast("string").alias("text")).mapInArrow(encode, _BLOCKS)
 
 
+def _pack(codes: np.ndarray) -> bytes:
+    """All lowest bytes first, all highest last: most high ones are 0, which compresses well."""
+    return codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -138,13 +151,21 @@ def with_classes(words: DataFrame) -> DataFrame:
             .withColumn("cls", F.coalesce("own", "shared", F.lit(0))).drop("own", "shared", "ending"))
 
 
+def _per_code(row: dict, field: str) -> np.ndarray:
+    """A value of each word of a block, by the word's code."""
+    words = row["words"].values
+    values = words.field(field).to_numpy()
+    out = np.zeros_like(values)
+    out[words.field("code").to_numpy()] = values
+    return out
+
+
 def _tokens(row: dict) -> Tokens:
-    codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
+    codes = _unpack(row["codes"])
     text = _text_of(codes)
     begin = np.searchsorted(text, text)
-    words = row["words"].values
-    return Tokens(text, np.arange(len(codes)) - begin, words.field("hash").to_numpy().view(np.uint64)[codes],
-                  words.field("cls").to_numpy()[codes], codes == 0)
+    return Tokens(text, np.arange(len(codes)) - begin, _per_code(row, "hash").view(np.uint64)[codes],
+                  _per_code(row, "cls")[codes], codes == 0)
 
 
 class Choices(NamedTuple):
@@ -157,12 +178,12 @@ class Choices(NamedTuple):
 
 def choices(tokens: Tokens, model: Model, start: int, stop: int) -> Choices:
     """The choices that lead to the tokens from ``start`` to ``stop``; before a text begins there is nothing."""
-    back = np.zeros((4, stop - start), np.uint64)
-    for k in range(1, 4):
+    back = np.zeros((3, stop - start), np.uint64)
+    for k in range(1, 3):
         here = np.arange(max(start, k), stop)
         here = here[tokens.place[here] >= k]
         back[k, here - start] = tokens.hash[here - k]
-    found = mix(np.stack([back[1], back[1] * np.uint64(31) + back[2], back[2], back[3]]) + _SALTS[:, None])
+    found = mix(np.stack([back[1], back[1] * np.uint64(31) + back[2], back[2]]) + _SALTS[:, None])
     group, member = np.divmod(tokens.cls[start:stop], WAYS)
     choice = np.concatenate([np.zeros_like(group), group + 1])
     rows = (np.tile(found, 2) * _CHOICES[choice]) >> np.uint64(64 - ROWS.bit_length() + 1)
@@ -181,12 +202,12 @@ def log_odds(model: Model, made: Choices) -> np.ndarray:
     return odds
 
 
-def learn_from(tokens: Tokens, model: Model, used: np.ndarray, chosen: np.ndarray) -> None:
+def learn_from(tokens: Tokens, model: Model, used: np.ndarray, chosen: np.ndarray, starts: range) -> None:
     """Move the model's weights along the gradients of the texts ``chosen``, with AdaGrad's step sizes.
 
-    ``used`` adds up the squared gradients of each row of weights.
+    Each step takes the tokens that follow one of ``starts``.  ``used`` adds up the squared gradients of each row of weights.
     """
-    for start in range(0, len(tokens.text), _STEP):
+    for start in starts:
         made = choices(tokens, model, start, min(start + _STEP, len(tokens.text)))
         some = np.tile(chosen[tokens.text[start:start + _STEP]], 2)
         if not some.any():
@@ -205,7 +226,7 @@ def learn_from(tokens: Tokens, model: Model, used: np.ndarray, chosen: np.ndarra
 
 
 def _train_round(spark: SparkSession, blocks: DataFrame, model: Model, number: int, tasks: int) -> Model:
-    """One pass over the texts of round ``number``: the tasks' weights, averaged by how much each row was used."""
+    """One pass over the steps of round ``number``: the tasks' weights, averaged by how much each row was used."""
     sent = spark.sparkContext.broadcast(model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +236,7 @@ def _train_round(spark: SparkSession, blocks: DataFrame, model: Model, number: i
             for row in _rows(batch):
                 tokens = _tokens(row)
                 learn = row["learn"].values.to_numpy(zero_copy_only=False)
-                learn = learn & (np.arange(len(learn)) % ROUNDS == number)
-                learn_from(tokens, own, used, learn)
+                learn_from(tokens, own, used, learn, range(number * _STEP, len(tokens.text), ROUNDS * _STEP))
         table = np.concatenate([own.weights * used[:, None], used[:, None]], axis=1)
         for part in range(0, ROWS, _PIECE) if used.any() else ():
             yield pa.RecordBatch.from_arrays(
@@ -240,6 +260,12 @@ def _train_round(spark: SparkSession, blocks: DataFrame, model: Model, number: i
     return Model(weights, model.prior)
 
 
+def _store_small(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` with Zstandard, which halves arrays of codes."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
     for i in range(batch.num_rows):
         yield {name: column[i] for name, column in zip(batch.schema.names, batch.columns, strict=True)}
@@ -252,26 +278,35 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ``train_tokens`` (all tokens of those), ``base_score`` (from counts alone, one added to each) and
     ``score`` (the model's).  A null text is empty and has only its end; a null ``learn`` is false;
     repeated rows count as often as they occur.  Columns of ``docs`` with these names are replaced.  A text of more than
-    16 MB is scored in parts of 8 MB, each without the words before it.
+    20 MB is scored in parts of 10 MB, each without the words before it.
     """
+    with small_batches(docs.sparkSession):
+        total = _scores_by_key(docs, learn)
+    scored = docs.select(F.struct(*row_key()).alias("key"), F.struct(*docs.columns).alias("row")).join(
+        total.select(F.struct(*KEY).alias("key"), F.struct(*total.columns[2:]).alias("found")), "key")
+    return scored.select(*[F.col(f"row.{c}").alias(c) for c in docs.columns if c not in total.columns[2:]], "found.*")
+
+
+def _scores_by_key(docs: DataFrame, learn: Column) -> DataFrame:
+    """Train on ``docs`` and store the scores of every different row under its key."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-model")
     texts = docs.select(*row_key(), F.coalesce(learn, F.lit(False)).alias("learn"), "text")
-    plain = store(coded_texts(texts), f"{folder}/texts")
+    plain = _store_small(coded_texts(texts), f"{folder}/texts")
 
     same = Window.partitionBy("word")
     words = (plain.select("block", F.posexplode(F.arrays_zip("names", "counts")).alias("code", "entry"))
              .select("block", "code", F.col("entry.names").alias("word"), F.col("entry.counts").alias("n"))
              .withColumns({"total": F.sum("n").over(same), "one": F.col("block") == F.min("block").over(same)}))
-    words = with_classes(store(words.select("block", "code", "word", "total", "one"), f"{folder}/words"))
+    words = with_classes(_store_small(words.select("block", "code", "word", "total", "one"), f"{folder}/words"))
     sizes = words.where("one and total > 0").groupBy("cls").agg(F.sum("total").alias("n"), F.count("*").alias("v")).collect()
     tokens_in, types_in = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     for r in sizes:
         tokens_in[r.cls], types_in[r.cls] = r.n, r.v
     n_all, v_all = int(tokens_in.sum()), int(types_in.sum())
 
-    entries = words.groupBy("block").agg(F.sort_array(F.collect_list(
-        F.struct("code", F.col("total").alias("count"), "cls", F.xxhash64("word").alias("hash")))).alias("words"))
-    blocks = store(plain.drop("names", "counts").join(entries, "block"), f"{folder}/blocks")
+    entries = words.groupBy("block").agg(F.collect_list(F.struct(
+        "code", F.col("total").alias("count"), "cls", F.when(F.col("total") < RARE, F.col("cls").cast("long") + 1).otherwise(F.xxhash64("word")).alias("hash"))).alias("words"))
+    blocks = _store_small(plain.drop("names", "counts").join(entries, "block"), f"{folder}/blocks")
 
     members = tokens_in.reshape(WAYS, WAYS)
     counts = np.concatenate([members.sum(axis=1)[None], members]) + 1
@@ -284,7 +319,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         for batch in batches:
             for row in _rows(batch):
                 tokens, texts = _tokens(row), len(row["key_a"])
-                count = row["words"].values.field("count").to_numpy()[np.frombuffer(row["codes"].as_buffer(), np.int32)]
+                count = _per_code(row, "count")[_unpack(row["codes"])]
                 points = np.log10((count + 1) / (tokens_in + types_in + 1)[tokens.cls])
                 for start in range(0, len(count), _STEP):
                     stop = min(start + _STEP, len(count))
@@ -304,13 +339,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         score, "key_a long, key_b long, copies double, n_tokens double, n_known double, base_score double, score double")
     # Equal rows have equal scores and one key; every copy has one end.
     each = {c: F.sum(c) / F.sum("copies") for c in ("n_tokens", "n_known", "base_score", "score")}
-    total = store(parts.groupBy(*KEY).agg(
+    return store(parts.groupBy(*KEY).agg(
         each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"), each["base_score"].alias("base_score"),
         each["score"].alias("score")), f"{folder}/scores")
-    scored = docs.select(F.struct(*row_key()).alias("key"), F.struct(*docs.columns).alias("row")).join(
-        total.select(F.struct(*KEY).alias("key"), F.struct(*total.columns[2:]).alias("found")), "key")
-    return scored.select(*[F.col(f"row.{c}").alias(c) for c in docs.columns if c not in total.columns[2:]], "found.*")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_gradient_steps_follow_the_log_likelihood():
     steps = [likelihood()]
     used = np.zeros(lm.ROWS, np.float32)
     for _ in range(4):
-        lm.learn_from(made, model, used, np.ones(n // 100, bool))
+        lm.learn_from(made, model, used, np.ones(n // 100, bool), range(0, n, lm._STEP))
         steps.append(likelihood())
     assert steps == sorted(steps) and steps[-1] > 0.9 * steps[0]
 
