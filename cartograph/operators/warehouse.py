@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.cleaning import nan_to_null, text_or_null
@@ -90,6 +90,49 @@ def enrich_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
         *EVENT_COLUMNS, "category_id", "category_code", "brand")
 
 
+def catalog_versions(history: DataFrame) -> DataFrame:
+    """One row per product and moment at which its attributes changed, valid from then to before ``valid_to``.
+
+    Of rows that begin at the same moment, each attribute is the greatest real value, as in the catalogue.
+    Category ids that are not all digits are missing.  Rows without product or time are left out.
+    """
+    digits = F.when(F.col("category_id").rlike("^[0-9]+$"), F.col("category_id")).alias("category_id")
+    rows = history.where(F.col("product_id").isNotNull() & F.col("valid_from").isNotNull())
+    versions = (rows.select("product_id", "valid_from", digits, text_or_null(F.col("category_code")).alias("category_code"),
+                            text_or_null(F.col("brand")).alias("brand"))
+                .groupBy("product_id", "valid_from")
+                .agg(F.max(F.col("category_id").try_cast(CATEGORY_ID_TYPE)).alias("category_id"),
+                     F.max("category_code").alias("category_code"), F.max("brand").alias("brand")))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", following)
+
+
+def enrich_events_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the attributes that each event's product had at the event's time.
+
+    A product's versions don't overlap, so an event meets one at most; without one its attributes are null.
+    """
+    v = versions.withColumnRenamed("product_id", "item")
+    valid = (F.col("event_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
+    return events.join(v, (F.col("product_id") == F.col("item")) & valid, "left").select(*ENRICHED_COLUMNS)
+
+
+def drop_near_repeats(events: DataFrame, seconds: float = 1) -> DataFrame:
+    """The first event of every chain of alike events, and ``repeats``, how many followed it.
+
+    ``events`` must be distinct.  Alike events agree in all but their time, nulls included; neighbours in a chain lie at most
+    ``seconds`` apart, however long the chain gets.  Events are dealt by all five columns, so a hot product
+    is spread over its shoppers and sessions.  An event without a time is its own chain.
+    """
+    alike = Window.partitionBy(*EVENT_COLUMNS[1:]).orderBy("event_time")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("event_time").over(alike), F.col("event_time"))
+    numbered = events.withColumns({"gap": gap, "place": F.row_number().over(alike),
+                                   "size": F.count(F.lit(1)).over(Window.partitionBy(*EVENT_COLUMNS[1:]))})
+    firsts = numbered.where(F.col("gap").isNull() | (F.col("gap") > int(seconds * 1_000_000)))
+    following = F.coalesce(F.lead("place").over(alike), F.col("size") + 1)
+    return firsts.select(*EVENT_COLUMNS, (following - F.col("place") - 1).cast("long").alias("repeats"))
+
+
 def dedup_audit(raw_events: DataFrame, raw_items: DataFrame) -> DataFrame:
     """Row counts of the event log and the catalogue before and after cleaning."""
     ev_before = raw_events.agg(F.count(F.lit(1)).alias("n"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import ntz_literal
-from cartograph.operators import cohorts
+from cartograph.operators import baskets, cohorts, reach
 from cartograph.operators import customers as C
 from cartograph.operators import distributions as D
 from cartograph.operators import products as P
@@ -21,7 +21,7 @@ from cartograph.operators import warehouse as W
 from cartograph.operators.quantiles import approx_quantiles
 from cartograph.plans.common import catalog, events, purchase_rows, purchase_rows_with_repeats, store_in_run
 from cartograph.schemas import EVENT_COLUMNS
-from cartograph.sources.tables import catalog_rows, shop_events
+from cartograph.sources.tables import catalog_history, catalog_rows, shop_events
 
 # Cleaning and enrichment
 
@@ -42,6 +42,19 @@ def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.enrich_events(events(spark, tables_dir), catalog(spark, tables_dir))
 
 
+def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events with the product data of their time, stored.
+
+    The versions are stored before they are joined, so that a hot product's events can be split over tasks.
+    """
+    versions = store_in_run(spark, W.catalog_versions(catalog_history(spark, tables_dir)), "enrich_events_as_of", "versions")
+    return store_in_run(spark, W.enrich_events_as_of(events(spark, tables_dir), versions), "enrich_events_as_of", "events")
+
+
+def drop_near_repeats(spark: SparkSession, tables_dir: str, seconds: float = 1) -> DataFrame:
+    return W.drop_near_repeats(events(spark, tables_dir), seconds)
+
+
 def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.dedup_audit(shop_events(spark, tables_dir), catalog_rows(spark, tables_dir))
 
@@ -77,6 +90,12 @@ def daily_spend_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.daily_spend_per_customer(purchase_rows(spark, tables_dir))
 
 
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers of the last 7 and 30 days, from the stored daily summaries."""
+    sketches = reach.daily_buyer_sketches(purchase_rows_with_repeats(spark, tables_dir))
+    return reach.active_customers(store_in_run(spark, sketches, "active_customers", "daily_buyers"))
+
+
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.monthly_sales(purchase_rows(spark, tables_dir))
 
@@ -255,6 +274,15 @@ def segment_migration(spark: SparkSession, tables_dir: str, from_time: dt.dateti
 # Products, brands, categories and sessions
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = baskets.session_products(purchase_rows_with_repeats(spark, tables_dir))
+    return baskets.bought_together(store_in_run(spark, products, "bought_together", "baskets"))
+
+
+def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.purchase_paths(W.clean_events(shop_events(spark, tables_dir)))
+
+
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.abandoned_carts(W.clean_events(shop_events(spark, tables_dir)))
 
@@ -282,4 +310,4 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "F", "DataFrame", "SparkSession", "C", "D", "P", "S", "T", "W", "EVENT_COLUMNS",
     "approx_quantiles", "catalog", "events", "purchase_rows", "purchase_rows_with_repeats",
-    "store_in_run", "catalog_rows", "shop_events", "annotations"}]
+    "store_in_run", "catalog_history", "catalog_rows", "shop_events", "baskets", "cohorts", "reach", "annotations"}]

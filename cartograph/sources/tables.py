@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHOP_EVENTS = "shop_events"
 CATALOG_ROWS = "catalog_rows"
 LANDING_LINES = "landing_lines"
+CATALOG_HISTORY = "catalog_history"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,6 +28,11 @@ def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CATALOG_ROWS)
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of the catalogue's attributes."""
+    return read_table(spark, tables_dir, CATALOG_HISTORY)
+
+
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of landed, not yet loaded CSV files."""
     return read_table(spark, tables_dir, LANDING_LINES)

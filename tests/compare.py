@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["shop_events", "catalog_rows", "landing_lines"]
+TABLES = ["shop_events", "catalog_rows", "landing_lines", "catalog_history"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
