@@ -287,9 +287,9 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, warehouse_dir: str
 # Catalogue: consolidated table replaced by versions
 
 
-def read_catalog(spark: SparkSession, wh: str) -> DataFrame:
-    """The newest complete version of the consolidated catalogue; a version is named by its last load."""
-    version = loads_with(spark, wh, CATALOGUED)[-1]
+def read_catalog(spark: SparkSession, wh: str, version: str | None = None) -> DataFrame:
+    """A version of the consolidated catalogue, named by its last load; by default the newest complete one."""
+    version = version or loads_with(spark, wh, CATALOGUED)[-1]
     rows = read_stored(spark, f"{wh}/catalog", _with_text(ITEM_SCHEMA, "version"))
     return rows.where(F.col("version") == version).select(*ITEM_COLUMNS)
 
