@@ -44,14 +44,23 @@ def coerce_numeric(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, nan_to_null(F.col(name).try_cast("double")))
 
 
-def money_sum(c: Column | str) -> Column:
-    """Sum of a price column, returned as double (null when no value).
+def money_parts(c: Column | str) -> tuple[Column, Column]:
+    """Two sums of a price column that can be added up further: exact decimals, and doubles.
 
-    Prices that the decimal type holds exactly are added exactly; others, very large or very small,
-    are added as doubles.
+    The first adds prices that the decimal type holds exactly, the second all others, very large or very small ones.
     """
     c = F.col(c) if isinstance(c, str) else c
     money = c.try_cast(MONEY_TYPE)
     held = F.coalesce(money.cast("double") == c, F.lit(False))
-    exact, rest = F.sum(F.when(held, money)).cast("double"), F.sum(F.when(~held, c).cast("double"))
+    return F.sum(F.when(held, money)), F.sum(F.when(~held, c).cast("double"))
+
+
+def money_total(exact: Column, rest: Column) -> Column:
+    """The double that two such sums make together (null when both are)."""
+    exact = exact.cast("double")
     return F.coalesce(exact + rest, exact, rest)
+
+
+def money_sum(c: Column | str) -> Column:
+    """Sum of a price column, returned as double (null when no value)."""
+    return money_total(*money_parts(c))

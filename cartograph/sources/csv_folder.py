@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cartograph.session import run_folder
 
+_PATTERN = re.compile(r"[][{}*?\\]")  # characters that Spark reads as a pattern in a path
 _BEFORE, _AFTER = "file", "-"  # around the name of a copied file
 
+
 def _number_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``line_no``: 1 where the block at the start of a file begins, else null.
 
@@ -31,15 +34,20 @@ def _number_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                          names=["file_name", "line_no", "line", "arrived_at"])
 
 
-def _copy_skipped_files(spark: SparkSession, path: str) -> str | None:
-    """Copy the files in ``path`` that Spark skips for their names to a new folder, under names that it reads."""
+def _direct_files(spark: SparkSession, path: str) -> tuple[list[str], str | None]:
+    """The files that lie in ``path`` itself: paths that Spark reads, and a folder with copies of the others.
+
+    Spark skips some files for their names; these are copied under names that it reads.
+    """
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     hadoop, skips = jvm.org.apache.hadoop.fs, jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
     source = hadoop.Path(path).getFileSystem(conf)
-    skipped = [file for found in source.globStatus(hadoop.Path(path)) or [] for file in source.listStatus(found.getPath())
-               if file.isFile() and skips(file.getPath().getName())]
+    files = [file for found in source.globStatus(hadoop.Path(path)) or [] for file in source.listStatus(found.getPath())
+             if file.isFile()]
+    skipped = [file for file in files if skips(file.getPath().getName())]
+    plain = [_PATTERN.sub(r"\\\g<0>", file.getPath().toString()) for file in files if not skips(file.getPath().getName())]
     if not skipped:
-        return None
+        return plain, None
     folder = run_folder(spark, "csv-files")
     target = hadoop.Path(folder).getFileSystem(conf)
     target.mkdirs(hadoop.Path(folder))
@@ -47,10 +55,10 @@ def _copy_skipped_files(spark: SparkSession, path: str) -> str | None:
         copy = hadoop.Path(f"{folder}/{_BEFORE}{file.getPath().getName()}{_AFTER}")
         hadoop.FileUtil.copy(source, file.getPath(), target, copy, False, conf)
         target.setTimes(copy, file.getModificationTime(), -1)
-    return folder
+    return plain, folder
 
 
-def _read_lines(spark: SparkSession, path: str, file_name: Column) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str | list[str], file_name: Column) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(
         file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
@@ -61,14 +69,18 @@ def csv_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
     Only a newline ends a line, also inside quotes.  Large files are split over
     tasks, so a file's header has line number 1 and the other lines have none.
-    Spark skips files whose names begin with an underscore or a dot, so these are read from copies.
+    Subfolders are not read.  Spark skips files whose names begin with an underscore or a dot, so these are read from copies.
     """
     # Spark gives names as in a URL, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = _read_lines(spark, path, name)
-    if copies := _copy_skipped_files(spark, path):
+    files, copies = _direct_files(spark, path)
+    lines = spark.createDataFrame([], "file_name string, start long, line string, arrived_at timestamp_ntz")
+    if files:
+        lines = _read_lines(spark, files, name)
+    if copies:
         original = F.substring(name, F.lit(len(_BEFORE) + 1), F.length(name) - len(_BEFORE + _AFTER))
-        lines = lines.union(_read_lines(spark, copies, original))
+        copied = _read_lines(spark, copies, original)
+        lines = lines.union(copied) if files else copied
     numbered = lines.mapInArrow(_number_first_lines,
                                 "file_name string, line_no long, line string, arrived_at timestamp_ntz")
     return numbered.select(F.lit(folder).alias("folder"), "*")

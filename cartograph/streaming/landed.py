@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartograph.functions.cleaning import MONEY_TYPE
+from cartograph.functions.cleaning import money_parts, money_total
 from cartograph.plans.loads import add_new_rows, read_event_table, stage_lines
 from cartograph.schemas import EVENT_COLUMNS, LANDING_SCHEMA
 from cartograph.sources import landing as L
@@ -58,15 +58,14 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir:
 
     (added.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
      .write.mode("overwrite").parquet(f"{state_dir}/deltas/event_types/batch={batch_id}"))
+    exact, rest = money_parts("price")
     day_rows = (purchases.groupBy(F.to_date("event_time").alias("purchase_date"))
-                .agg(F.count(F.lit(1)).alias("purchases"),
-                     F.sum(F.col("price").cast(MONEY_TYPE)).alias("revenue"),
-                     F.count("price").alias("priced")))
+                .agg(F.count(F.lit(1)).alias("purchases"), exact.alias("exact_revenue"), rest.alias("other_revenue")))
     day_buyers = new_pairs.groupBy("purchase_date").agg(F.count("user_id").alias("buyers"))
     (day_rows.join(day_buyers, day_rows["purchase_date"].eqNullSafe(day_buyers["purchase_date"]), "full")
      .select(F.coalesce(day_rows["purchase_date"], day_buyers["purchase_date"]).alias("purchase_date"),
-             F.coalesce("purchases", F.lit(0)).alias("purchases"), "revenue",
-             F.coalesce("priced", F.lit(0)).alias("priced"), F.coalesce("buyers", F.lit(0)).alias("buyers"))
+             F.coalesce("purchases", F.lit(0)).alias("purchases"), "exact_revenue", "other_revenue",
+             F.coalesce("buyers", F.lit(0)).alias("buyers"))
      .write.mode("overwrite").parquet(f"{state_dir}/deltas/days/batch={batch_id}"))
 
 
@@ -94,7 +93,7 @@ def running_event_type_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _days(spark: SparkSession, state_dir: str) -> DataFrame:
     return (spark.read.parquet(f"{state_dir}/deltas/days").groupBy("purchase_date")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced"),
+            .agg(money_total(F.sum("exact_revenue"), F.sum("other_revenue")).alias("revenue"),
                  F.sum("buyers").cast("bigint").alias("buyers")))
 
 
@@ -105,7 +104,5 @@ def running_daily_customers(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def running_daily_spend(spark: SparkSession, state_dir: str) -> DataFrame:
     """purchase_date, revenue, buyers, average_per_user over the purchases processed so far."""
-    d = _days(spark, state_dir)
-    revenue = F.when(F.col("priced") > 0, F.col("revenue").cast("double"))
-    return d.select("purchase_date", revenue.alias("revenue"), "buyers",
-                    F.try_divide(revenue, F.col("buyers")).alias("average_per_user"))
+    return _days(spark, state_dir).select(
+        "purchase_date", "revenue", "buyers", F.try_divide("revenue", "buyers").alias("average_per_user"))

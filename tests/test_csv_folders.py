@@ -59,3 +59,12 @@ def test_files_are_read_whatever_their_names(spark, tmp_path, names):
         (n, i, f"{word} {n}") for n in names for i, word in ((1, "first"), (2, "second")))
     times = {r.file_name: r.arrived_at.timestamp() for r in rows}
     assert times == {n: pytest.approx((tmp_path / "files" / n).stat().st_mtime, abs=1) for n in names}
+
+
+def test_only_files_in_the_folder_itself_are_read(spark, tmp_path):
+    _write(tmp_path / "files", "a[1] {b}.csv", "direct")
+    for folder in ("plain", "year=2023", "_hidden"):
+        _write(tmp_path / "files" / folder, "b.csv", "below")
+    assert [(r.file_name, r.line) for r in csv_lines(spark, str(tmp_path / "files"), "item").collect()] == [("a[1] {b}.csv", "direct")]
+    (tmp_path / "empty").mkdir()
+    assert csv_lines(spark, str(tmp_path / "empty"), "item").count() == 0
