@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.llm.batches import small_batches
 from cartograph.llm.components import connected_components
 from cartograph.llm.documents import KEY, keyed_texts, row_key
 from cartograph.llm.key_filter import key_filter, maybe
@@ -28,7 +29,7 @@ from cartograph.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
-_SLOTS = 1 << 19  # counters of n-gram frequency
+_SLOTS = 1 << 20  # counters of n-gram frequency
 _SIGNATURE_WORDS = 8
 _SIGNATURE = [f"s{i}" for i in range(_SIGNATURE_WORDS)]
 
@@ -52,10 +53,11 @@ def shingle_sets(found: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _frequency_levels(docs: DataFrame) -> np.ndarray:
-    """How frequent n-grams are, by hash slot: 0 for all that are not clearly above the average slot.
+    """How frequent n-grams are, by hash slot.
 
-    Counts cover every document.  A slot may hold several n-grams, which affects only how selective the
-    prefixes are: any order shared by all documents gives the same pairs.
+    Counts cover every document.  A slot holds many rare n-grams, so its count says little by itself; a frequent
+    one shows by how far the slot lies above the usual count, measured in the usual spread between slots.
+    Mistakes affect only how selective the prefixes are: any order shared by all documents gives the same pairs.
     """
     piece = 1 << 13
 
@@ -84,7 +86,9 @@ def _frequency_levels(docs: DataFrame) -> np.ndarray:
     total = np.zeros(_SLOTS, dtype=np.int64)
     for part in parts:
         total[part.part * piece:(part.part + 1) * piece] = np.frombuffer(part.counts, np.int64)
-    return np.log2(total / (2 * total.mean() + 8) + 1).astype(np.uint8)
+    usual = np.median(total)
+    spread = 1.5 * np.median(np.abs(total - usual)) + 1
+    return np.log2(np.maximum(total - usual, 0) / spread + 1).astype(np.uint8)
 
 
 def _set_ids(row: np.ndarray, value: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +196,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id of the row's group.  Rows may repeat; a null id is never a group's id unless all of
     its rows lack one.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped(docs)
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     docs = keyed_texts(docs)
