@@ -1,9 +1,9 @@
 """Continuous ingestion of landed event files and running reports over them.
 
 The source is a folder that receives one Parquet file of lines (folder,
-file_name, line_no, line, arrived_at) per landed CSV file; Structured
-Streaming reads it in arrival order, ``files_per_trigger`` files per
-micro-batch, and records its progress in a checkpoint.
+file_name, line_no, line, arrived_at) per landed CSV file, or per group of
+small ones; Structured Streaming reads it in arrival order, several files per
+micro-batch when many wait, and records its progress in a checkpoint.
 
 Late rows must always count, so no watermark may evict state.  Instead of an
 ever-growing in-memory state store, the state lives in tables under
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cartograph.functions.cleaning import money_parts, money_total
 from cartograph.plans.loads import add_new_rows, read_event_table, stage_lines
@@ -34,6 +35,7 @@ from cartograph.schemas import EVENT_COLUMNS, LANDING_SCHEMA
 from cartograph.sources import landing as L
 
 PURCHASE = "purchase"
+BACKLOG_BATCHES = 4  # micro-batches that take in all files of the folder, however many there are
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -69,9 +71,22 @@ def apply_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir:
      .write.mode("overwrite").parquet(f"{state_dir}/deltas/days/batch={batch_id}"))
 
 
-def run_landed_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1):
+def files_per_batch(spark: SparkSession, source_dir: str) -> int:
+    """How many files a micro-batch takes so that ``BACKLOG_BATCHES`` of them take in the whole folder.
+
+    Every micro-batch has fixed costs and compares its rows with those stored before, so their number must
+    not grow with the number of files.
+    """
+    try:
+        files = len(spark.read.schema(LANDING_SCHEMA).parquet(source_dir).inputFiles())
+    except AnalysisException:  # nothing has landed yet
+        return 1
+    return max(1, -(-files // BACKLOG_BATCHES))
+
+
+def run_landed_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int | None = None):
     """Process every landed file available now, then stop; rerun to continue after a stop."""
-    query = (landed_line_stream(spark, source_dir, files_per_trigger).writeStream
+    query = (landed_line_stream(spark, source_dir, files_per_trigger or files_per_batch(spark, source_dir)).writeStream
              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, state_dir))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
