@@ -30,10 +30,8 @@ def drop_one_cr(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A raw field's value: outer quotes removed, doubled quotes undone, blank as null."""
-    quoted = field.startswith('"')
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
+    return F.when(field.isin("", '""'), F.lit(None)).when(field.startswith('"'), inner).otherwise(field)
 
 
 def split_fields(text: Column, n_fields: int) -> tuple[Column, Column]:
@@ -51,9 +49,7 @@ def parse_event_time(value: Column) -> tuple[Column, Column]:
 
     Null input is valid and null; impossible dates such as 30 February are invalid.
     """
-    parts = F.split(value, "[- :]")
-    ts = F.when(value.rlike(EVENT_TIME), F.try_make_timestamp_ntz(
-        *[F.get(parts, i).cast("int") for i in range(5)], F.get(parts, 5).cast("decimal(8,6)")))
+    ts = F.when(value.rlike(EVENT_TIME), F.substring_index(value, " UTC", 1).try_cast("timestamp_ntz"))
     return value.isNull() | ts.isNotNull(), ts
 
 

@@ -1,15 +1,17 @@
 """Loading and summing values at the edges: missing times, odd CSV fields, extreme prices."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartograph.functions import csvline
 from cartograph.functions.cleaning import money_sum
-from cartograph.plans.loads import add_new_rows, read_event_table
+from cartograph.plans.loads import add_new_rows, read_event_table, read_stored
 from cartograph.schemas import EVENT_SCHEMA
 from cartograph.session import run_folder
+from cartograph.sources import landing
 
 
 def test_an_event_without_a_time_is_stored_once_over_two_loads(spark):
@@ -47,3 +49,21 @@ def test_line_ends_inside_numbers_are_refused(spark):
 def test_money_sums_of_extreme_prices(spark, prices, total):
     found = spark.createDataFrame([(p,) for p in prices], "p double").agg(money_sum("p")).first()[0]
     assert found == (total if total in (None, 225.0) else pytest.approx(total))
+
+
+@pytest.mark.parametrize("judge", [landing.judge_event_lines, landing.judge_item_lines])
+def test_the_line_parser_stays_small_enough_to_be_compiled(spark, capsys, judge):
+    judge(spark.range(9).selectExpr(
+        "'f' AS folder", "'a.csv' AS file_name", "id AS line_no", "string(id) AS line", "timestamp_ntz '2023-03-01' AS arrived_at",
+    )).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets larger methods, which takes several times as long
+
+
+def test_opening_a_stored_table_runs_no_job(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    spark.sparkContext.setJobGroup("opening", "")
+    found = [read_stored(spark, f"{tmp_path}/{name}", "id long") for name in ("table", "missing")]
+    spark.sparkContext.setJobGroup("reading", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opening")
+    assert [df.count() for df in found] == [3, 0]
