@@ -35,7 +35,7 @@ from cartograph.schemas import EVENT_COLUMNS, LANDING_SCHEMA
 from cartograph.sources import landing as L
 
 PURCHASE = "purchase"
-BACKLOG_BATCHES = 4  # micro-batches that take in all files of the folder, however many there are
+BACKLOG_BATCHES = 2  # micro-batches that take in all files of the folder, however many there are
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:

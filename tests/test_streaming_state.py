@@ -33,3 +33,10 @@ def test_many_waiting_files_take_few_batches_and_all_count(spark, tmp_path):
     assert {r.event_type: r["count"] for r in landed.running_event_type_counts(spark, state).collect()} == {
         "purchase": 9, "view": 1}
     assert [r.number_of_customers for r in landed.running_daily_customers(spark, state).collect()] == [9]
+
+
+def test_two_batches_take_in_a_backlog(spark, tmp_path):
+    for file in range(5):
+        spark.createDataFrame([], LANDING_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{file}")
+    files = len(spark.read.schema(LANDING_SCHEMA).parquet(f"{tmp_path}/*").inputFiles())
+    assert files == 5 and files / 2 <= landed.files_per_batch(spark, f"{tmp_path}/*") < files
