@@ -39,9 +39,12 @@ def split_fields(text: Column, n_fields: int) -> tuple[Column, Column]:
 
     Use ``unquote`` on an element to get its value.
     """
-    # Each match is a field and the comma after it (or the end); on a line of the
+    # Without quotes every comma ends a field, so most lines need no regular expression.
+    # Otherwise each match is a field and the comma after it (or the end); on a line of the
     # right shape the first n matches are its n fields.
-    return text.rlike(line_pattern(n_fields)), F.regexp_extract_all(text, F.lit(FIELD + r"(?:,|\z)"), 1)
+    quoted, parts = text.contains('"'), F.split(text, ",")
+    return (F.when(quoted, text.rlike(line_pattern(n_fields))).otherwise(F.size(parts) == n_fields),
+            F.when(quoted, F.regexp_extract_all(text, F.lit(FIELD + r"(?:,|\z)"), 1)).otherwise(parts))
 
 
 def parse_event_time(value: Column) -> tuple[Column, Column]:

@@ -1,12 +1,15 @@
 """Events are made distinct and dealt by time for storage in one shuffle."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cartograph.plans import loads
-from cartograph.schemas import EVENT_SCHEMA, ITEM_SCHEMA
+from cartograph.plans import jobs, loads, refresh
+from cartograph.schemas import EVENT_LOG_SCHEMA, EVENT_SCHEMA, ITEM_SCHEMA, LANDING_SCHEMA
+from cartograph.session import run_folder
+from cartograph.sources import landing
 
 
 def _shuffles(df):
@@ -35,3 +38,13 @@ def test_enriched_events_reach_their_months_in_one_shuffle_after_the_join(spark)
     brands = {p: f"brand {p}" for p in range(4)}
     assert Counter((r.event_time, r.product_id, r.price, r.brand, r.month) for r in enriched.collect()) == Counter(
         (t, p, price, brands.get(p), t and dt.date(2023, 1, 1)) for t, _, p, price, _, _ in rows)
+
+
+def test_good_lines_are_stored_as_their_values_only(spark):
+    # Lines made up for the test.
+    texts = ["event_time,event_type,product_id,price,user_id,user_session", "2023-01-01 10:00:00 UTC,view,1,2.5,3,s", "bad"]
+    lines = [("customer", "a.csv", i, text, dt.datetime(2023, 1, 2)) for i, text in enumerate(texts, 1)]
+    judged = landing.judge_event_lines(spark.createDataFrame(lines, LANDING_SCHEMA))
+    staged = loads.stage_lines(judged, f"{run_folder(spark, 'test')}/staged")
+    assert {r.line_no: r.line for r in staged.collect()} == {1: texts[0], 2: None, 3: "bad"}
+    assert [r.user_id for r in landing.good_events(staged).collect()] == [3]
