@@ -48,3 +48,11 @@ def test_good_lines_are_stored_as_their_values_only(spark):
     staged = loads.stage_lines(judged, f"{run_folder(spark, 'test')}/staged")
     assert {r.line_no: r.line for r in staged.collect()} == {1: texts[0], 2: None, 3: "bad"}
     assert [r.user_id for r in landing.good_events(staged).collect()] == [3]
+
+
+def test_events_that_are_not_stored_yet_are_found_in_one_shuffle(spark):
+    rows, events = _events(spark)
+    stored = [r for r in rows if r[2] < 3]
+    new = loads.not_stored(events, spark.createDataFrame(stored, EVENT_SCHEMA), "event_time")
+    assert _shuffles(new) == 1
+    assert Counter(tuple(r) for r in new.collect()) == Counter(r for r in rows if r[2] >= 3)
