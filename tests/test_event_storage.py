@@ -56,3 +56,13 @@ def test_events_that_are_not_stored_yet_are_found_in_one_shuffle(spark):
     new = loads.not_stored(events, spark.createDataFrame(stored, EVENT_SCHEMA), "event_time")
     assert _shuffles(new) == 1
     assert Counter(tuple(r) for r in new.collect()) == Counter(r for r in rows if r[2] >= 3)
+
+
+def test_the_stored_log_is_not_dealt_by_file(spark, tmp_path):
+    rows, _ = _events(spark)
+    log = [(*r, f"file {i % 7}") for i, r in enumerate(rows)]
+    spark.createDataFrame(log, EVENT_LOG_SCHEMA).write.parquet(f"{tmp_path}/shop_events.parquet")
+    spark.createDataFrame([], LANDING_SCHEMA).write.parquet(f"{tmp_path}/landing_lines.parquet")
+    stored = loads.append_event_batch(spark, str(tmp_path), f"{tmp_path}/wh")
+    assert Counter(tuple(r) for r in stored.collect()) == Counter(log)
+    assert len(os.listdir(f"{tmp_path}/wh/event_log/load_id={loads.INITIAL}")) == 1
