@@ -66,3 +66,13 @@ def test_the_stored_log_is_not_dealt_by_file(spark, tmp_path):
     stored = loads.append_event_batch(spark, str(tmp_path), f"{tmp_path}/wh")
     assert Counter(tuple(r) for r in stored.collect()) == Counter(log)
     assert len(os.listdir(f"{tmp_path}/wh/event_log/load_id={loads.INITIAL}")) == 1
+
+
+def test_attributes_are_added_after_events_are_dealt_by_part(spark):
+    rows, events = _events(spark)
+    items = spark.createDataFrame([(p, None, "code", f"brand {p}") for p in range(4)], ITEM_SCHEMA)
+    enriched = refresh.enriched_by_part(events, F.broadcast(items), 3)
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert _shuffles(enriched) == 1 and plan.index("BroadcastHashJoin") < plan.index(" Exchange")
+    assert Counter(r.brand for r in enriched.collect()) == Counter(
+        f"brand {p}" if p < 4 else None for _, _, p, *_ in rows * 3)
