@@ -76,3 +76,15 @@ def test_attributes_are_added_after_events_are_dealt_by_part(spark):
     assert _shuffles(enriched) == 1 and plan.index("BroadcastHashJoin") < plan.index(" Exchange")
     assert Counter(r.brand for r in enriched.collect()) == Counter(
         f"brand {p}" if p < 4 else None for _, _, p, *_ in rows * 3)
+
+
+def test_events_with_the_attributes_of_their_time_are_stored_in_time_order(spark):
+    rows, events = _events(spark)
+    start = dt.datetime(2023, 1, 4)
+    versions = spark.createDataFrame([(1, start, None, "code", "brand", None)],
+                                     "product_id long, valid_from timestamp_ntz, category_id decimal(38,0), "
+                                     "category_code string, brand string, valid_to timestamp_ntz")
+    enriched = jobs.distinct_events_as_of(events, F.broadcast(versions))
+    assert _shuffles(enriched) == 1 and "rangepartitioning(event_time" in enriched._jdf.queryExecution().toString()
+    assert Counter((*r[:6], r.brand) for r in enriched.collect()) == Counter(
+        (*r, "brand" if r[2] == 1 and r[0] and r[0] >= start else None) for r in rows)
