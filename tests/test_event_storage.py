@@ -88,3 +88,16 @@ def test_events_with_the_attributes_of_their_time_are_stored_in_time_order(spark
     assert _shuffles(enriched) == 1 and "rangepartitioning(event_time" in enriched._jdf.queryExecution().toString()
     assert Counter((*r[:6], r.brand) for r in enriched.collect()) == Counter(
         (*r, "brand" if r[2] == 1 and r[0] and r[0] >= start else None) for r in rows)
+
+
+def test_lines_staged_by_a_load_can_be_read_again(spark, tmp_path):
+    # Lines made up for the test; the second event is in the log already.
+    texts = ["header", "2023-01-01 10:00:00 UTC,view,1,2.5,3,s", "2023-01-01 10:00:00 UTC,view,1,2.5,4,s", "bad"]
+    lines = [("customer", "a.csv", i, text, dt.datetime(2023, 1, 2)) for i, text in enumerate(texts, 1)]
+    log = [(dt.datetime(2023, 1, 1, 10), "view", 1, 2.5, 4, "s", "old.csv")]
+    spark.createDataFrame(log, EVENT_LOG_SCHEMA).write.parquet(f"{tmp_path}/shop_events.parquet")
+    spark.createDataFrame(lines, LANDING_SCHEMA).write.parquet(f"{tmp_path}/landing_lines.parquet")
+    args = spark, str(tmp_path), landing.EVENT_FOLDER, f"{tmp_path}/wh"
+    assert loads.all_staged(*args).count() == 0
+    assert loads.load_landed_events(spark, str(tmp_path), f"{tmp_path}/wh").count() == 2
+    assert sorted(r.user_id for r in landing.good_events(loads.all_staged(*args)).collect()) == [3, 4]
