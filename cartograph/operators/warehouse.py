drop_near_repeats: find distinct events and their chains with one shuffle

Symptom: drop_near_repeats moved every event over the network twice, once to drop exact copies and once to line up alike events.
Evidence: 744 MB of shuffle written for 0.11 GB of events (6.7 million rows), until the run was stopped for using 0.74 GB of disk.
Fix: Exact copies are dropped in the order in which chains are found: shuffled by all columns but the time and sorted by time, so one shuffle and one sort serve both.
Effect: at 1 GB of input CPU 990 -> 774 s, shuffle 8.20 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 4980 -> 3618 s, shuffle 49.46 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.61 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1016 -> 773 s, shuffle 8.21 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartograph.functions.cleaning import nan_to_null, text_or_null
@@ -28,15 +28,28 @@ def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("user_id").cast("bigint").alias("user_id"), F.col("user_session"))
 
 
-def dedup_events(raw: DataFrame) -> DataFrame:
+def _alike() -> WindowSpec:
+    """Events that agree in all but their time, in time order."""
+    return Window.partitionBy(*EVENT_COLUMNS[1:]).orderBy("event_time")
+
+
+def dedup_events(raw: DataFrame, in_chains: bool = False) -> DataFrame:
     """One row per distinct event over the six event columns (nulls equal, no time tolerance).
 
     Plans as a partial aggregate before the shuffle and a final one after it,
     hashed on all six columns, so a hot product or shopper spreads over every
     partition.  Filters on event columns applied afterwards are pushed below
     the shuffle into the scan.
+
+    With ``in_chains`` the events are shuffled by all but their time and sorted by it
+    instead, as ``drop_near_repeats`` needs them, so that it adds no shuffle of its own.
     """
-    return clean_events(raw).distinct()
+    events = clean_events(raw)
+    if not in_chains:
+        return events.distinct()
+    price = F.when(F.col("price") == 0, F.lit(0.0)).otherwise(F.col("price"))  # -0.0 equals 0.0 and is kept as such
+    first = F.row_number().over(_alike()) == F.rank().over(_alike())
+    return events.withColumn("price", price).withColumn("first", first).where("first").drop("first")
 
 
 def purchases(events: DataFrame, cols: list[str] | None = None,
@@ -124,7 +137,7 @@ def drop_near_repeats(events: DataFrame, seconds: float = 1) -> DataFrame:
     ``seconds`` apart, however long the chain gets.  Events are dealt by all five columns, so a hot product
     is spread over its shoppers and sessions.  An event without a time is its own chain.
     """
-    alike = Window.partitionBy(*EVENT_COLUMNS[1:]).orderBy("event_time")
+    alike = _alike()
     gap = F.timestamp_diff("MICROSECOND", F.lag("event_time").over(alike), F.col("event_time"))
     numbered = events.withColumns({"gap": gap, "place": F.row_number().over(alike),
                                    "size": F.count(F.lit(1)).over(Window.partitionBy(*EVENT_COLUMNS[1:]))})

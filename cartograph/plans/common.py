@@ -9,9 +9,9 @@ from cartograph.session import run_folder
 from cartograph.sources.tables import catalog_rows, shop_events
 
 
-def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct events of the stored log (NaN price as null)."""
-    return dedup_events(shop_events(spark, tables_dir))
+def events(spark: SparkSession, tables_dir: str, in_chains: bool = False) -> DataFrame:
+    """Distinct events of the stored log (NaN price as null), on request laid out for ``drop_near_repeats``."""
+    return dedup_events(shop_events(spark, tables_dir), in_chains)
 
 
 def purchase_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def distinct_events_as_of(raw: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def drop_near_repeats(spark: SparkSession, tables_dir: str, seconds: float = 1) -> DataFrame:
-    return W.drop_near_repeats(events(spark, tables_dir), seconds)
+    return W.drop_near_repeats(events(spark, tables_dir, in_chains=True), seconds)
 
 
 def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

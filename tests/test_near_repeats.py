@@ -3,7 +3,8 @@
 import datetime as dt
 import os
 
-from cartograph.operators.warehouse import drop_near_repeats
+from cartograph.operators.warehouse import dedup_events, drop_near_repeats
+from cartograph.plans import jobs
 from cartograph.plans.common import events
 from cartograph.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -23,3 +24,18 @@ def test_a_second_pass_removes_nothing(spark, data_root):
     assert once.selectExpr("sum(repeats + 1)").first()[0] == rows.count()
     again = drop_near_repeats(once.select(*EVENT_COLUMNS))
     assert again.where("repeats > 0").count() == 0 and again.count() == once.count()
+
+
+def test_one_shuffle_serves_distinct_events_and_chains(spark, sf0001):
+    plan = jobs.drop_near_repeats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_events_laid_out_for_chains_are_the_distinct_ones(spark):
+    # Made up for the test: every row comes twice, prices and times are missing or odd.
+    time = dt.datetime(2023, 1, 1)
+    rows = [(t, kind, product, price, user, "s") for t in (time, None) for kind in ("view", None) for product in (1, None)
+            for price in (0.0, -0.0, float("nan"), None, 2.5) for user in (1, None)]
+    table = spark.createDataFrame(rows * 2, EVENT_SCHEMA)
+    want, got = ([str(r) for r in dedup_events(table, in_chains).collect()] for in_chains in (False, True))
+    assert sorted(got) == sorted(want) and len(want) == 48
