@@ -206,3 +206,19 @@ def test_build_warehouse_equals_enrichment_and_audit(spark, tables):
     assert audit == sorted(_rows(jobs.dedup_audit(spark, tables)))
     rebuilt = _rows(loads.build_warehouse(spark, tables, wh))
     assert Counter(rebuilt) == Counter(built)
+
+
+def test_a_build_counts_rows_without_reading_the_events_again(spark, sf0001, monkeypatch):
+    events, seen = loads.shop_events(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(loads, "shop_events", lambda *_: events.mapInArrow(watched, events.schema))
+    wh = _wh()
+    built = loads.build_warehouse(spark, sf0001, wh)
+    assert seen.value <= 2 * events.count()  # to find the time ranges, and to deal the events by them
+    audit = {r.table_name: (r.rows_before, r.rows_after) for r in spark.read.parquet(f"{loads.latest_build(spark, wh)}/audit").collect()}
+    assert audit["events"] == (events.count(), built.count())
